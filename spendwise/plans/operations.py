@@ -64,9 +64,9 @@ def run_rule_cycle(store: Store, w: Warehouse, stats: DataFrame, as_of: dt.datet
     """
     log = store.read("ops_log")
     due = rules.due_rules(w.t.pause_rules, log, as_of)
-    acts = rules.gate_actions(rules.match_rules(due, stats), w.campaigns).checkpoint(eager=True)
+    acts = store.stage(rules.gate_actions(rules.match_rules(due, stats), w.campaigns))[0]
     entries = rules.unlogged(rules.record_actions(acts, due, log, as_of.date()), log)
-    stamped = _stamp(entries, log, as_of).checkpoint(eager=True)
+    stamped = store.stage(_stamp(entries, log, as_of))[0]
     store.append(stamped.filter(F.col("kind") == "rule_action"), "ops_log")
     store.append(stamped.filter(F.col("kind") == "rule_run"), "ops_log")
     return acts

@@ -4,11 +4,12 @@ A store is a folder of Parquet tables (``<root>/<name>``). Writes are
 whole-table overwrites or, for partitioned tables, dynamic partition
 overwrites that rewrite only the partitions present in the written rows.
 
-A merge reads the table it rewrites, so before writing the merged rows
-their lineage is cut with a reliable ``checkpoint()`` into the session's
-checkpoint folder (``spark.checkpoint.dir``); the write then no longer
-reads its own target, and a lost executor recomputes from the checkpoint
-rather than from a half-rewritten table.
+A merge reads the table it rewrites, so the merged rows are first written
+to a staging table inside the store (which lives in the shared folder named
+by ``spark.checkpoint.dir``) and the final write reads that staged copy: the
+write no longer reads its own target, and a lost executor recomputes from
+the staged files rather than from a half-rewritten table. Staging folders
+are removed once the final write has succeeded.
 """
 
 from __future__ import annotations
@@ -45,7 +46,9 @@ class Store:
     """A folder of Parquet tables maintained by the jobs."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        from spendwise.session import configure
+
+        self.spark = configure(spark)
         self.root = root.rstrip("/")
 
     @classmethod
@@ -91,17 +94,37 @@ class Store:
         replaced. ``reads_target`` marks a merge whose plan reads the
         table it replaces; its lineage is cut first.
         """
+        staged = None
         if reads_target:
-            df = df.checkpoint(eager=True)
+            df, staged = self.stage(df)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        if staged is not None:
+            self._remove(staged)
         return self.read(name, df.schema).select(*df.columns)
 
+    def stage(self, df: DataFrame) -> tuple[DataFrame, str]:
+        """Materialises ``df`` under the store; returns the staged frame and path."""
+        path = self.path(f"_staging/{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path), path
+
+    def _remove(self, path: str) -> None:
+        """Deletes a staging folder this store created in this run."""
+        if "/_staging/" not in path:
+            raise ValueError(f"refusing to delete {path}")
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(p, True)
+
     def append(self, df: DataFrame, name: str, *, reads_target: bool = False) -> DataFrame:
         """Appends rows to table ``name`` and returns the stored table."""
+        staged = None
         if reads_target:
-            df = df.checkpoint(eager=True)
+            df, staged = self.stage(df)
         df.write.mode("append").parquet(self.path(name))
+        if staged is not None:
+            self._remove(staged)
         return self.read(name, df.schema).select(*df.columns)

@@ -110,7 +110,9 @@ class Tables:
     """Lazy, memoised access to the tables of one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        from spendwise.session import configure
+
+        self.spark = configure(spark)
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 

@@ -83,7 +83,7 @@ def spend_batch_handler(
 
         pages = batch.persist()
         try:
-            days = drop_idle_rows(spend_rows(pages)).select("stat_date").distinct().checkpoint(eager=True)
+            days = store.stage(drop_idle_rows(spend_rows(pages)).select("stat_date").distinct())[0]
             ingest_spend_pages(store, pages)
             refresh_touched_snapshots(store, base, days, as_of)
             if after is not None:

@@ -36,7 +36,7 @@ def plan_next(store: Store, apps: DataFrame, today: dt.date, limit: int = planni
     handled = _handled(store)
     open_ads = queue if handled is None else queue.join(handled, "id", "left_anti")
     picked = planning.pending_requests(open_ads, limit)
-    ads = open_ads.join(F.broadcast(picked), "request_id", "left_semi").checkpoint(eager=True)
+    ads = store.stage(open_ads.join(F.broadcast(picked), "request_id", "left_semi"))[0]
     n = ads.count()
     if n == 0:
         return 0
