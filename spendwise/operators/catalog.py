@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendwise.operators.tables import keep_latest, update_by_key, with_arrival
+from spendwise.operators.tables import keep_latest, number_rows, update_by_key, with_arrival
 from spendwise.sources import api_pages as ap
 
 # ---------------------------------------------------------------- sync
@@ -178,7 +178,8 @@ def asset_sync(api: DataFrame, local_assets: DataFrame) -> DataFrame:
     known = local.join(listed_links, "file_hash_sha256", "left")
     fresh = remote.join(local.select("file_hash_sha256"), "file_hash_sha256", "left_anti")
     max_id = local_assets.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
-    numbered = _number_new(fresh, max_id).join(listed_links, "file_hash_sha256", "left")
+    numbered = number_rows(fresh, ["_first", "file_hash_sha256"], max_id).drop("_first")
+    numbered = numbered.join(listed_links, "file_hash_sha256", "left")
     known = known.select(
         "file_hash_sha256",
         "id",
@@ -193,24 +194,6 @@ def asset_sync(api: DataFrame, local_assets: DataFrame) -> DataFrame:
     return known.unionByName(numbered).select(*ASSET_COLUMNS)
 
 
-def _number_new(fresh: DataFrame, max_id: DataFrame) -> DataFrame:
-    """Gives new assets consecutive ids after ``max_id``, by first listing.
-
-    Numbering uses ``zipWithIndex`` on the sorted rows, which assigns the
-    positions partition by partition without gathering rows in one task.
-    """
-    ordered = fresh.orderBy("_first", "file_hash_sha256").drop("_first")
-    schema = ordered.schema
-    indexed = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1]))
-    spark = fresh.sparkSession
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    df = spark.createDataFrame(indexed, StructType([*schema.fields, StructField("_idx", LongType())]))
-    return df.join(max_id, how="cross").select(
-        "*", (F.col("m") + F.col("_idx") + 1).alias("id")
-    ).drop("m", "_idx")
-
-
 # ------------------------------------------------------------ packages
 
 

@@ -119,3 +119,22 @@ def delete_by_key(existing: DataFrame, keys: DataFrame, key: Sequence[str]) -> D
 def take_snapshot(rollup: DataFrame, record_date: Column) -> DataFrame:
     """Stamps rollup rows with the day they are filed under."""
     return rollup.withColumn("record_date", record_date.cast("date"))
+
+
+def number_rows(df: DataFrame, order: Sequence[str], start: DataFrame, column: str = "id") -> DataFrame:
+    """Numbers ``df`` consecutively after the value in one-row ``start``.
+
+    Rows are sorted by ``order`` (a distributed range sort) and numbered
+    with ``zipWithIndex``, which counts partition sizes first and never
+    gathers the rows in one task, unlike a window without partitions.
+    """
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    ordered = df.orderBy(*order)
+    schema = StructType([*ordered.schema.fields, StructField("_idx", LongType(), False)])
+    indexed = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1]))
+    numbered = df.sparkSession.createDataFrame(indexed, schema)
+    base = start.select(F.col(start.columns[0]).alias("_base"))
+    return numbered.join(F.broadcast(base), how="cross").select(
+        *[F.col(c) for c in df.columns], (F.col("_base") + F.col("_idx") + 1).cast("bigint").alias(column)
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwise.operators import catalog, ingest, rollups
-from spendwise.operators.tables import insert_missing, upsert
+from spendwise.operators.tables import insert_missing, number_rows, upsert
 from spendwise.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from spendwise.sinks.store import Store
 from spendwise.sources import earnings_pages as ep
@@ -133,14 +133,10 @@ def ingest_earnings_pages(store: Store, pages: DataFrame, apps: DataFrame) -> Da
 def _add_apps(apps: DataFrame, new_apps: DataFrame) -> DataFrame:
     """Adds discovered apps to the catalog with new ids; first insert wins."""
     max_id = apps.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_m"))
-    w = new_apps.select(
-        "app_id",
-        "app_name",
-        "client_id",
-        F.dense_rank().over(_by_app_id()).alias("_r"),
-    )
-    rows = w.join(max_id, how="cross").select(
-        (F.col("_m") + F.col("_r")).cast("bigint").alias("id"),
+    fresh = new_apps.join(apps.select("app_id"), "app_id", "left_anti")
+    numbered = number_rows(fresh.select("app_id", "app_name", "client_id"), ["app_id"], max_id)
+    rows = numbered.select(
+        "id",
         "app_id",
         "app_name",
         "client_id",
@@ -152,12 +148,6 @@ def _add_apps(apps: DataFrame, new_apps: DataFrame) -> DataFrame:
     return insert_missing(apps, rows, ["app_id"])
 
 
-def _by_app_id():
-    from pyspark.sql import Window
-
-    return Window.orderBy("app_id")
-
-
 # ------------------------------------------------------------- jobs
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendwise.operators import catalog, gaps, planning, rollups, rules
 from spendwise.operators.tables import delete_by_key as _delete_by_key
+from spendwise.operators.tables import number_rows
 from spendwise.operators.tables import update_by_key as _update_by_key
 from spendwise.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from spendwise.sinks.store import Store
@@ -74,13 +75,11 @@ def run_rule_cycle(store: Store, w: Warehouse, stats: DataFrame, as_of: dt.datet
 
 def _stamp(entries: DataFrame, log: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Gives new log entries ids after the largest logged id."""
-    from pyspark.sql import Window
-
     top = log.agg(F.coalesce(F.max("entry_id"), F.lit(0)).alias("_m"))
-    order = Window.orderBy(F.col("kind").desc(), "task_id", "campaign_id")
-    e = entries.withColumn("_r", F.row_number().over(order))
-    return e.join(top, how="cross").select(
-        (F.col("_m") + F.col("_r")).cast("bigint").alias("entry_id"),
+    e = entries.withColumn("_kind_order", F.col("kind") != "rule_action")
+    numbered = number_rows(e, ["_kind_order", "task_id", "campaign_id"], top, "entry_id")
+    return numbered.select(
+        "entry_id",
         "kind",
         "task_id",
         "stat_date",

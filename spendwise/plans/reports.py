@@ -205,3 +205,16 @@ def snapshot_restatements(spark: SparkSession, tables: str) -> DataFrame:
     """How each snapshot row changed from its previous record day."""
     w = Warehouse(spark, tables)
     return reports.snapshot_restatements(w.t.spend_snapshots)
+
+
+def export_report(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Writes the flagship report with KPIs as CSV into a fresh store and
+    returns the file read back."""
+    from spendwise.sinks.export import CSV_HEADER
+    from spendwise.sinks.export import export_report as write_csv
+    from spendwise.sinks.store import Store
+
+    store = Store.fresh(spark, "export")
+    path = store.path("app_report_csv")
+    write_csv(add_kpis(spark, tables, as_of), path)
+    return spark.read.option("header", True).csv(path).select(*CSV_HEADER)

@@ -38,7 +38,7 @@ def refresh_from_streams(
     rules: bool = False,
 ) -> None:
     """Streams landed spend and earnings pages into ``store``."""
-    base = store.read("spend_snapshots_base")
+    base = w.t.spend_snapshots
     after = None
     if rules:
 
@@ -53,10 +53,14 @@ def refresh_from_streams(
 
 
 def prepare_store(store: Store, w: Warehouse) -> None:
-    """Seeds a store with the warehouse's snapshots (and audit log)."""
-    if not store.exists("spend_snapshots_base"):
-        base = store.write(w.t.spend_snapshots.select(*SNAPSHOT_COLUMNS), "spend_snapshots_base")
-        load_snapshots(store, base)
+    """Seeds a store with the warehouse's snapshots (and audit log).
+
+    The warehouse's own snapshot table stays the run's starting point
+    (``base``) that touched days are rebuilt from; the store holds the
+    maintained copy.
+    """
+    if not store.exists("spend_snapshots"):
+        load_snapshots(store, w.t.spend_snapshots)
     if not store.exists("ops_log"):
         store.write(w.t.ops_log, "ops_log")
 
