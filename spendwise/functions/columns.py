@@ -93,3 +93,15 @@ def hhmm_minutes(c: Column | str) -> Column:
         ok,
         F.get(parts, 0).cast("int") * 60 + F.get(parts, 1).cast("int"),
     )
+
+
+def parse_once(df, expr: Column, name: str):
+    """Adds column ``name`` = ``expr``, evaluated exactly once per row.
+
+    A parsed document referenced by several filters and projections would
+    otherwise be inlined into each of them by the optimizer (projection
+    collapsing and filter pushdown substitute the alias), re-parsing the
+    text every time. Producing it from a one-element ``explode`` (a Generate
+    node) keeps it a computed attribute that is never substituted.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

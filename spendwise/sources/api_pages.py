@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendwise.functions.columns import parse_once
+
 RETENTION_DAYS = ["r1", "r2", "r3", "r4", "r5", "r6", "r7", "r15", "r30"]
 
 _INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -19,7 +21,7 @@ _INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def _usable(api: DataFrame, kind: str, code: str | None = None) -> DataFrame:
     """Pages of one kind with status 200 and a JSON body (and ``code``)."""
     df = api.filter((F.col("kind") == kind) & (F.col("http_status") == 200))
-    df = df.withColumn("_v", F.try_parse_json("body")).filter(F.col("_v").isNotNull())
+    df = parse_once(df, F.try_parse_json("body"), "_v").filter(F.col("_v").isNotNull())
     if code is not None:
         df = df.filter(F.try_variant_get("_v", "$.code", "string") == code)
     return df
@@ -263,7 +265,7 @@ def asset_items(api: DataFrame) -> DataFrame:
 def catalog_page_totals(api: DataFrame, kinds: tuple[str, ...] = ("campaigns", "assets")) -> DataFrame:
     """Accepted catalog pages with their reported ``data.total``."""
     df = api.filter(F.col("kind").isin(*kinds) & (F.col("http_status") == 200))
-    df = df.withColumn("_v", F.try_parse_json("body")).filter(
+    df = parse_once(df, F.try_parse_json("body"), "_v").filter(
         F.try_variant_get("_v", "$.code", "string") == "200"
     )
     return df.select(
@@ -274,9 +276,7 @@ def catalog_page_totals(api: DataFrame, kinds: tuple[str, ...] = ("campaigns", "
 def package_lookups(api: DataFrame) -> DataFrame:
     """Package lookups answered with ``ret.code`` 0: the app ids found."""
     df = api.filter((F.col("kind") == "package_lookup") & (F.col("http_status") == 200))
-    df = df.withColumn("_v", F.try_parse_json("body")).filter(
-        _vget("$.ret.code", "bigint") == 0
-    )
+    df = parse_once(df, F.try_parse_json("body"), "_v").filter(_vget("$.ret.code", "bigint") == 0)
     return df.select(
         "package_name",
         "client_id",

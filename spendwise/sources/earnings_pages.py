@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendwise.functions.columns import yyyymmdd_date
+from spendwise.functions.columns import parse_once, yyyymmdd_date
 
 STRING_FIELDS = [
     "app_id",
@@ -56,7 +56,7 @@ _REQUIRED = STRING_FIELDS + ["earnings"] + COUNT_FIELDS + RATE_FIELDS
 
 def classify_earnings_pages(pages: DataFrame) -> DataFrame:
     """Adds ``reason`` (NULL when usable) and the parsed ``rows`` array."""
-    parsed = pages.withColumn("_j", F.from_json("body", _PAGE_TYPE, _JSON_OPTIONS))
+    parsed = parse_once(pages, F.from_json("body", _PAGE_TYPE, _JSON_OPTIONS), "_j")
     code = F.col("_j.code")
 
     def complete(r):

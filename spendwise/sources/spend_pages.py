@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendwise.functions.columns import money, ratio, yyyymmdd_date
+from spendwise.functions.columns import money, parse_once, ratio, yyyymmdd_date
 
 # Identifier fields of a report row, in the report's order.
 ID_FIELDS = [
@@ -115,8 +115,7 @@ def classify_spend_pages(pages: DataFrame) -> DataFrame:
     The body is parsed once; a malformed body lands in the parser's
     corrupt-record column instead of failing the job.
     """
-    j = F.from_json("body", _PAGE_TYPE, _JSON_OPTIONS)
-    parsed = pages.withColumn("_j", j)
+    parsed = parse_once(pages, F.from_json("body", _PAGE_TYPE, _JSON_OPTIONS), "_j")
     bad_json = F.col("body").isNull() | F.col("_j._corrupt").isNotNull()
     code = F.col("_j.code")
     rows = F.col("_j.data.list")
