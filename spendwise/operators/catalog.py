@@ -103,12 +103,15 @@ AUDIENCE_COLUMNS = [
 ]
 
 
-def audience_table(api: DataFrame) -> DataFrame:
+def audience_table(api: DataFrame, advertiser_id: str | None = None) -> DataFrame:
     """Audience packages: the latest listing supplies every column but the
-    advertiser, which stays the earliest one's."""
+    advertiser, which stays the earliest one's. ``advertiser_id`` narrows
+    the result to one advertiser's packages."""
     merged = keep_latest(
         with_arrival(ap.audience_items(api)), ["targeting_id"], AUDIENCE_COLUMNS, ["advertiser_id"]
     )
+    if advertiser_id is not None:
+        merged = merged.filter(F.col("advertiser_id") == advertiser_id)
     return merged.select("targeting_id", "advertiser_id", *AUDIENCE_COLUMNS)
 
 

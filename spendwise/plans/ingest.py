@@ -71,22 +71,33 @@ def file_snapshots(rollup: DataFrame, as_of: dt.date) -> DataFrame:
     return rollup.withColumn("record_date", record).filter(F.col("record_date").isNotNull())
 
 
-def refresh_snapshots(store: Store, rollup: DataFrame, as_of: dt.date) -> DataFrame:
-    """Upserts filed rollup rows into the store's ``spend_snapshots``.
+def snapshot_view(store: Store, base: DataFrame) -> DataFrame:
+    """The current snapshot table: the record days this store rewrote, and
+    every other record day as it is in ``base``.
+
+    The store holds whole record-day partitions, so a record day is read
+    from exactly one side; untouched days are never copied.
+    """
+    cols = SNAPSHOT_COLUMNS
+    if not store.exists("spend_snapshots"):
+        return base.select(*cols)
+    stored = store.read("spend_snapshots").select(*cols)
+    rewritten = stored.select("record_date").distinct()
+    return base.select(*cols).join(rewritten, "record_date", "left_anti").select(*cols).unionByName(stored)
+
+
+def refresh_snapshots(store: Store, rollup: DataFrame, as_of: dt.date, base: DataFrame) -> DataFrame:
+    """Upserts filed rollup rows into the snapshots kept by ``store`` over ``base``.
 
     Matching rows take the new cost, iaa, active and install count,
     unmatched rows are added, and only the touched record days are
     rewritten; earlier record days stay as they were.
     """
     filed = file_snapshots(rollup, as_of).select(*SNAPSHOT_COLUMNS)
-    stored = store.read("spend_snapshots", filed.schema)
-    merged = upsert(_touched(filed, stored, "record_date"), filed, SNAPSHOT_KEY, SNAPSHOT_VALUES)
-    return store.write(merged, "spend_snapshots", partition_by=["record_date"], reads_target=True)
-
-
-def load_snapshots(store: Store, snapshots: DataFrame) -> DataFrame:
-    """Seeds the store's snapshot table (partitioned by record day)."""
-    return store.write(snapshots.select(*SNAPSHOT_COLUMNS), "spend_snapshots", partition_by=["record_date"])
+    current = snapshot_view(store, base)
+    merged = upsert(_touched(filed, current, "record_date"), filed, SNAPSHOT_KEY, SNAPSHOT_VALUES)
+    store.write(merged, "spend_snapshots", partition_by=["record_date"], reads_target=True)
+    return snapshot_view(store, base)
 
 
 # ------------------------------------------------------------- earnings
@@ -189,9 +200,7 @@ def spend_snapshot_refresh(spark: SparkSession, tables: str, as_of: dt.datetime
     w = Warehouse(spark, tables, as_of)
     store = Store.fresh(spark, "snapshots")
     facts = ingest_spend_pages(store, w.t.spend_pages)
-    load_snapshots(store, w.t.spend_snapshots)
-    refresh_snapshots(store, rollups.spend_rollup(facts), w.today)
-    return store.read("spend_snapshots").select(*SNAPSHOT_COLUMNS)
+    return refresh_snapshots(store, rollups.spend_rollup(facts), w.today, w.t.spend_snapshots)
 
 
 def earnings_ingest(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwise.operators import planning, rollups
-from spendwise.plans.ingest import SNAPSHOT_COLUMNS, load_snapshots
+from spendwise.plans.ingest import snapshot_view
 from spendwise.plans.operations import run_rule_cycle
 from spendwise.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from spendwise.sinks.store import Store
@@ -53,14 +53,12 @@ def refresh_from_streams(
 
 
 def prepare_store(store: Store, w: Warehouse) -> None:
-    """Seeds a store with the warehouse's snapshots (and audit log).
+    """Seeds a store with the warehouse's audit log.
 
     The warehouse's own snapshot table stays the run's starting point
-    (``base``) that touched days are rebuilt from; the store holds the
-    maintained copy.
+    (``base``): touched days are rebuilt from it, and the store keeps only
+    the record days the stream rewrote (see ``snapshot_view``).
     """
-    if not store.exists("spend_snapshots"):
-        load_snapshots(store, w.t.spend_snapshots)
     if not store.exists("ops_log"):
         store.write(w.t.ops_log, "ops_log")
 
@@ -73,7 +71,7 @@ def stream_refresh(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAUL
     refresh_from_streams(
         store, w, source_path(spark, tables, "spend_pages"), source_path(spark, tables, "earnings_pages")
     )
-    return store.read("spend_snapshots").select(*SNAPSHOT_COLUMNS)
+    return snapshot_view(store, w.t.spend_snapshots)
 
 
 def stream_rules(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

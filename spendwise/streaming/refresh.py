@@ -27,6 +27,7 @@ from spendwise.plans.ingest import (
     file_snapshots,
     ingest_earnings_pages,
     ingest_spend_pages,
+    snapshot_view,
 )
 from spendwise.sinks.store import Store
 from spendwise.sources.tables import SCHEMAS, table_path
@@ -62,7 +63,7 @@ def refresh_touched_snapshots(store: Store, base: DataFrame, days: DataFrame, as
     facts = store.read("spend_facts").join(targets.select("stat_date"), "stat_date", "left_semi")
     filed = file_snapshots(rollups.spend_rollup(facts), as_of).select(*SNAPSHOT_COLUMNS)
     records = targets.select("record_date").distinct()
-    current = store.read("spend_snapshots").select(*SNAPSHOT_COLUMNS).join(records, "record_date", "left_semi")
+    current = snapshot_view(store, base).join(records, "record_date", "left_semi")
     keep = current.join(targets, ["stat_date", "record_date"], "left_anti")
     redo = base.select(*SNAPSHOT_COLUMNS).join(targets, ["stat_date", "record_date"], "left_semi")
     merged = keep.unionByName(upsert(redo, filed, SNAPSHOT_KEY, SNAPSHOT_VALUES))

@@ -29,11 +29,11 @@ def test_stream_equals_batch(spark, sf0001):
     store = Store.fresh(spark, "stream-test")
     prepare_store(store, w)
     refresh_from_streams(store, w, spend, earnings, max_files=1)
-    streamed = rows_of(store.read("spend_snapshots").select(*jobs.SNAPSHOT_COLUMNS))
+    streamed = rows_of(jobs.snapshot_view(store, w.t.spend_snapshots))
     batch = rows_of(jobs.spend_snapshot_refresh(spark, sf0001))
     assert streamed == batch
     # restart on the same checkpoints: nothing is repeated or lost
     refresh_from_streams(store, w, spend, earnings, max_files=1)
-    assert rows_of(store.read("spend_snapshots").select(*jobs.SNAPSHOT_COLUMNS)) == batch
+    assert rows_of(jobs.snapshot_view(store, w.t.spend_snapshots)) == batch
     facts = rows_of(store.read("earnings_facts").select("app_id", "stat_date", "placement_id", "earnings"))
     assert facts == rows_of(jobs.earnings_ingest(spark, sf0001).select("app_id", "stat_date", "placement_id", "earnings"))
