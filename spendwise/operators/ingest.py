@@ -24,20 +24,20 @@ def drop_idle_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(~sp.is_idle())
 
 
-def spend_facts(pages: DataFrame) -> DataFrame:
+def spend_facts(pages: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Keyed spend facts from landed pages (carries ``_first``/``_last``).
 
     Idle rows are dropped before merging, so a restatement to zero leaves
     the last non-zero value in place. Metrics come from the latest arrival
     of a key, names and other identifiers from the earliest.
     """
-    rows = with_arrival(drop_idle_rows(sp.spend_rows(pages)))
+    rows = with_arrival(drop_idle_rows(sp.spend_rows(pages, classified)))
     return keep_latest(rows, SPEND_KEY, sp.METRIC_COLUMNS, SPEND_IDENTITY)
 
 
-def merge_spend_facts(stored: DataFrame, pages: DataFrame) -> DataFrame:
+def merge_spend_facts(stored: DataFrame, pages: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Merges new pages into a stored facts table (idempotent)."""
-    rows = with_arrival(drop_idle_rows(sp.spend_rows(pages)))
+    rows = with_arrival(drop_idle_rows(sp.spend_rows(pages, classified)))
     both = stored.unionByName(rows.select(*stored.columns))
     return keep_latest(both, SPEND_KEY, sp.METRIC_COLUMNS, SPEND_IDENTITY)
 
@@ -68,30 +68,30 @@ def spend_arrival_audit(pages: DataFrame) -> DataFrame:
     )
 
 
-def earnings_facts(pages: DataFrame) -> DataFrame:
+def earnings_facts(pages: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Keyed earnings facts (app, day, placement) from landed pages.
 
     Country is not part of the key, so rows that differ only by country
     replace each other: the latest arrival supplies the eight metrics, the
     earliest the names and ad type.
     """
-    rows = with_arrival(ep.earnings_rows(pages))
+    rows = with_arrival(ep.earnings_rows(pages, classified))
     return keep_latest(rows, ep.KEY, ep.LATEST_COLUMNS, ep.EARLIEST_COLUMNS)
 
 
-def merge_earnings_facts(stored: DataFrame, pages: DataFrame) -> DataFrame:
-    rows = with_arrival(ep.earnings_rows(pages))
+def merge_earnings_facts(stored: DataFrame, pages: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    rows = with_arrival(ep.earnings_rows(pages, classified))
     both = stored.unionByName(rows.select(*stored.columns))
     return keep_latest(both, ep.KEY, ep.LATEST_COLUMNS, ep.EARLIEST_COLUMNS)
 
 
-def discover_apps(pages: DataFrame, apps: DataFrame) -> DataFrame:
+def discover_apps(pages: DataFrame, apps: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Apps first seen in earnings, with the account they were reported under.
 
     Within a page the app's last row names it; across pages the earliest
     page (fetched_at, page_id) that lists it supplies name and account.
     """
-    rows = ep.earnings_rows(pages)
+    rows = ep.earnings_rows(pages, classified)
     order = F.struct("fetched_at", "page_id", (-F.col("pos")).alias("neg_pos"))
     first = rows.groupBy("app_id").agg(
         F.min_by(F.struct("app_name", "client_id"), order).alias("_w")
@@ -101,9 +101,11 @@ def discover_apps(pages: DataFrame, apps: DataFrame) -> DataFrame:
     )
 
 
-def discover_countries(pages: DataFrame, countries: DataFrame | None = None) -> DataFrame:
+def discover_countries(
+    pages: DataFrame, countries: DataFrame | None = None, classified: DataFrame | None = None
+) -> DataFrame:
     """Distinct countries of earnings rows that the country list lacks."""
-    names = ep.earnings_rows(pages).select(F.col("country").alias("name")).distinct()
+    names = ep.earnings_rows(pages, classified).select(F.col("country").alias("name")).distinct()
     if countries is not None:
         names = names.join(countries.select("name"), "name", "left_anti")
     return names

@@ -274,7 +274,7 @@ def overview(
     """Daily spend from yesterday's snapshot beside total ad earnings.
 
     Only days with spend appear. ``compat`` sums detail and 'ALL' earnings
-    rows alike, which doubles earnings as the original report did.
+    rows alike, which doubles earnings as the legacy report did.
     """
     s = snapshots.filter(
         (F.col("record_date") == F.lit(as_of - dt.timedelta(days=1))) & (F.col("country") == "ALL")
@@ -345,7 +345,7 @@ def roas_curve(
     """Cohort payback triangle of one package: cost, active and iaa for
     every (stat day, record day), with the stat day's earnings.
 
-    ``compat`` reproduces the original join of every ad-type earnings row:
+    ``compat`` reproduces the legacy join of every ad-type earnings row:
     one row per distinct earnings value of the day, with the sums
     multiplied by the number of that day's rows carrying the value. It is
     computed from per-day value counts rather than by materialising the

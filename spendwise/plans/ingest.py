@@ -40,19 +40,23 @@ def ingest_spend_pages(store: Store, pages: DataFrame) -> DataFrame:
     Rejected pages are added to ``spend_page_rejects``. Only the stat days
     the pages touch are rewritten.
     """
-    rejects = sp.spend_page_rejects(pages)
+    classified, staged = store.stage(sp.classify_spend_pages(pages).drop("body"))
+    rejects = sp.spend_page_rejects(pages, classified)
     if store.exists("spend_page_rejects"):
         old = store.read("spend_page_rejects", rejects.schema)
         rejects = old.unionByName(rejects).dropDuplicates(["page_id"])
         store.write(rejects, "spend_page_rejects", reads_target=True)
     else:
         store.write(rejects, "spend_page_rejects")
-    fresh = ingest.spend_facts(pages)
+    fresh = ingest.spend_facts(pages, classified)
     if not store.exists("spend_facts"):
-        return store.write(fresh, "spend_facts", partition_by=["stat_date"])
-    stored = store.read("spend_facts", fresh.schema)
-    merged = ingest.merge_spend_facts(_touched(fresh, stored, "stat_date"), pages)
-    return store.write(merged, "spend_facts", partition_by=["stat_date"], reads_target=True)
+        out = store.write(fresh, "spend_facts", partition_by=["stat_date"])
+    else:
+        stored = store.read("spend_facts", fresh.schema)
+        merged = ingest.merge_spend_facts(_touched(fresh, stored, "stat_date"), pages, classified)
+        out = store.write(merged, "spend_facts", partition_by=["stat_date"], reads_target=True)
+    store.remove_staged(staged)
+    return out
 
 
 def file_snapshots(rollup: DataFrame, as_of: dt.date) -> DataFrame:
@@ -108,16 +112,17 @@ EARNINGS_DAILY_KEY = ["app_id", "stat_date", "ad_type"]
 def ingest_earnings_pages(store: Store, pages: DataFrame, apps: DataFrame) -> DataFrame:
     """Merges earnings pages into ``earnings_facts`` and ``daily_earnings``,
     adds newly seen apps to ``ad_apps`` and countries to ``countries``."""
-    rejects = ep.earnings_page_rejects(pages)
+    classified, staged = store.stage(ep.classify_earnings_pages(pages).drop("body"))
+    rejects = ep.earnings_page_rejects(pages, classified)
     if store.exists("earnings_page_rejects"):
         rejects = store.read("earnings_page_rejects", rejects.schema).unionByName(rejects).dropDuplicates(["page_id"])
         store.write(rejects, "earnings_page_rejects", reads_target=True)
     else:
         store.write(rejects, "earnings_page_rejects")
-    fresh = ingest.earnings_facts(pages)
+    fresh = ingest.earnings_facts(pages, classified)
     if store.exists("earnings_facts"):
         stored = store.read("earnings_facts", fresh.schema)
-        merged = ingest.merge_earnings_facts(_touched(fresh, stored, "stat_date"), pages)
+        merged = ingest.merge_earnings_facts(_touched(fresh, stored, "stat_date"), pages, classified)
         facts = store.write(merged, "earnings_facts", partition_by=["stat_date"], reads_target=True)
     else:
         facts = store.write(fresh, "earnings_facts", partition_by=["stat_date"])
@@ -130,14 +135,15 @@ def ingest_earnings_pages(store: Store, pages: DataFrame, apps: DataFrame) -> Da
     else:
         store.write(daily, "daily_earnings", partition_by=["stat_date"])
     catalog_apps = store.read("ad_apps", apps.schema) if store.exists("ad_apps") else apps
-    new_apps = ingest.discover_apps(pages, catalog_apps)
+    new_apps = ingest.discover_apps(pages, catalog_apps, classified)
     store.write(_add_apps(catalog_apps, new_apps), "ad_apps", reads_target=store.exists("ad_apps"))
     countries = store.read("countries") if store.exists("countries") else None
-    new_countries = ingest.discover_countries(pages, countries)
+    new_countries = ingest.discover_countries(pages, countries, classified)
     if countries is None:
         store.write(new_countries, "countries")
     else:
-        store.append(new_countries, "countries")
+        store.append(new_countries, "countries", reads_target=True)
+    store.remove_staged(staged)
     return facts
 
 

@@ -38,7 +38,7 @@ def match_rules(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_A
 
 
 def match_rules_compat(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Rule matching with the original substring test for advertiser scope."""
+    """Rule matching with the legacy substring test for advertiser scope."""
     w = Warehouse(spark, tables, as_of)
     due = rules.due_rules(w.t.pause_rules, w.t.ops_log, as_of)
     return rules.match_rules(due, w.campaign_stats, compat=True)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``sql/<name>.sql`` file computes the result of the job of that name
 over the warehouse tables registered as views under their own names; the

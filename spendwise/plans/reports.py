@@ -104,7 +104,7 @@ def report_count(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_
 
 
 def report_count_compat(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The original paging total: selected snapshot rows, not report rows."""
+    """The legacy paging total: selected snapshot rows, not report rows."""
     w = Warehouse(spark, tables, as_of)
     rows = filters.report_filter(filters.current_snapshot(w.t.spend_snapshots, w.today))
     return reports.report_count(rows)
@@ -137,7 +137,7 @@ def overview(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_O
 
 
 def overview_compat(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The original overview, whose earnings add detail and 'ALL' rows."""
+    """The legacy overview, whose earnings add detail and 'ALL' rows."""
     w = Warehouse(spark, tables, as_of)
     return reports.overview(w.t.spend_snapshots, w.earnings_rollup, w.today, compat=True)
 
@@ -149,7 +149,7 @@ def earnings_by_app(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def earnings_by_app_compat(spark: SparkSession, tables: str) -> DataFrame:
-    """The original earnings per app, adding detail and 'ALL' rows."""
+    """The legacy earnings per app, adding detail and 'ALL' rows."""
     w = Warehouse(spark, tables)
     return reports.earnings_by_app(w.earnings_rollup, w.t.ad_apps, w.t.ad_accounts, compat=True)
 
@@ -173,7 +173,7 @@ def roas_curve(spark: SparkSession, tables: str, package: str = FLAGSHIP_PACKAGE
 
 
 def roas_curve_compat(spark: SparkSession, tables: str, package: str = FLAGSHIP_PACKAGE) -> DataFrame:
-    """The original payback triangle, grouped by the earnings value."""
+    """The legacy payback triangle, grouped by the earnings value."""
     w = Warehouse(spark, tables)
     return reports.roas_curve(
         w.t.spend_snapshots, w.t.ad_apps, w.earnings_rollup, package, compat=True

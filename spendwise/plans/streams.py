@@ -19,11 +19,13 @@ from spendwise.plans.operations import run_rule_cycle
 from spendwise.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from spendwise.sinks.store import Store
 from spendwise.streaming.refresh import (
+    await_streams,
     earnings_batch_handler,
     page_stream,
     run_stream,
     source_path,
     spend_batch_handler,
+    start_stream,
 )
 from spendwise.streaming.requests import ad_request_handler, drain_pending
 
@@ -47,9 +49,12 @@ def refresh_from_streams(
             run_rule_cycle(store, w, stats, w.as_of)
 
     spend = page_stream(w.spark, spend_path, "spend_pages", max_files)
-    run_stream(spend, spend_batch_handler(store, base, w.today, after), store.path("_checkpoints/spend"))
     earnings = page_stream(w.spark, earnings_path, "earnings_pages", max_files)
-    run_stream(earnings, earnings_batch_handler(store, w.t.ad_apps), store.path("_checkpoints/earnings"))
+    # The two streams maintain disjoint tables, so they run side by side.
+    await_streams(
+        start_stream(spend, spend_batch_handler(store, base, w.today, after), store.path("_checkpoints/spend")),
+        start_stream(earnings, earnings_batch_handler(store, w.t.ad_apps), store.path("_checkpoints/earnings")),
+    )
 
 
 def prepare_store(store: Store, w: Warehouse) -> None:

@@ -1,6 +1,6 @@
 """Report export: the flagship report with KPIs as a CSV (or JSON) download.
 
-The CSV keeps the column names and order of the original download:
+The CSV keeps the column names and order of the legacy download:
 ``App Name, Cost, Active, CPI, IAA, Revenue, ROAS, ROAS of today, Duration,
 Retain, Advertiser``. A missing app name is written ``Unknown`` and missing
 revenue 0; other missing values are left empty. Quoting is standard CSV.

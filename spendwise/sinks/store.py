@@ -111,6 +111,10 @@ class Store:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path), path
 
+    def remove_staged(self, path: str) -> None:
+        """Deletes a staged copy once nothing reads it any more."""
+        self._remove(path)
+
     def _remove(self, path: str) -> None:
         """Deletes a staging folder this store created in this run."""
         if "/_staging/" not in path:

@@ -83,19 +83,20 @@ def classify_earnings_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def earnings_page_rejects(pages: DataFrame) -> DataFrame:
+def earnings_page_rejects(pages: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Quarantine list: one row per rejected page with its reason."""
+    c = classified if classified is not None else classify_earnings_pages(pages)
     return (
-        classify_earnings_pages(pages)
-        .filter(F.col("reason").isNotNull())
+        c.filter(F.col("reason").isNotNull())
         .select("page_id", "client_id", "stat_date", "fetched_at", "reason")
         .dropDuplicates(["page_id"])
     )
 
 
-def earnings_rows(pages: DataFrame) -> DataFrame:
+def earnings_rows(pages: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Typed rows of usable pages with their arrival coordinates."""
-    ok = classify_earnings_pages(pages).filter(F.col("reason").isNull())
+    c = classified if classified is not None else classify_earnings_pages(pages)
+    ok = c.filter(F.col("reason").isNull())
     exploded = ok.select(
         "page_id",
         "client_id",

@@ -142,17 +142,21 @@ def _all_present(r: Column) -> Column:
     return cond
 
 
-def spend_page_rejects(pages: DataFrame) -> DataFrame:
-    """Quarantine list: one row per distinct rejected page with its reason."""
+def spend_page_rejects(pages: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Quarantine list: one row per distinct rejected page with its reason.
+
+    ``classified`` may pass pages already run through
+    :func:`classify_spend_pages`, so a job parses each body once.
+    """
+    c = classified if classified is not None else classify_spend_pages(pages)
     return (
-        classify_spend_pages(pages)
-        .filter(F.col("reason").isNotNull())
+        c.filter(F.col("reason").isNotNull())
         .select("page_id", "advertiser_id", "range_start", "fetched_at", "reason")
         .dropDuplicates(["page_id"])
     )
 
 
-def spend_rows(pages: DataFrame) -> DataFrame:
+def spend_rows(pages: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Typed report rows of usable pages, idle rows included.
 
     Each row keeps its arrival coordinates (``page_id``, ``fetched_at``,
@@ -160,7 +164,8 @@ def spend_rows(pages: DataFrame) -> DataFrame:
     was landed twice yields its rows twice; merges treat such copies as one
     arrival because their coordinates are equal.
     """
-    ok = classify_spend_pages(pages).filter(F.col("reason").isNull())
+    c = classified if classified is not None else classify_spend_pages(pages)
+    ok = c.filter(F.col("reason").isNull())
     exploded = ok.select(
         F.col("advertiser_id").alias("_page_advertiser_id"),
         "page_id",

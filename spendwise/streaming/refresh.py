@@ -106,14 +106,24 @@ def earnings_batch_handler(store: Store, apps: DataFrame) -> Callable[[DataFrame
     return handle
 
 
-def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Runs a stream over everything landed so far, then stops."""
-    q = (
+def start_stream(stream: DataFrame, handler, checkpoint: str):
+    """Starts a stream over everything landed so far; it stops by itself."""
+    return (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+
+
+def await_streams(*queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Runs a stream over everything landed so far, then stops."""
+    await_streams(start_stream(stream, handler, checkpoint))

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, evaluated by DuckDB on the same tables."""
+"""Jobs against their expected-result SQL, evaluated by DuckDB on the same tables."""
 
 import math
 import os
