@@ -53,3 +53,34 @@ def test_retried_rule_cycle_adds_nothing(spark, sf001):
     new = store.read("ops_log").join(w.t.ops_log.select("entry_id"), "entry_id", "left_anti")
     assert new.select("entry_id").distinct().count() == new.count()
     assert new.filter(F.col("kind") == "rule_run").count() == operations.due_rules(spark, sf001).count()
+
+
+def test_retention_brute_force(spark, sf0001):
+    bound = {a["appkey"] for a in helpers.table(sf0001, "analytics_apps") if a["package_name"] is not None}
+    ret, dur = {}, {}
+    for p in helpers.table(sf0001, "api_pages"):
+        if p["http_status"] != 200 or p["body"] is None or p["appkey"] not in bound:
+            continue
+        try:
+            d = json.loads(p["body"])
+        except ValueError:
+            continue
+        if p["kind"] == "retention":
+            for pos, e in enumerate(d.get("retentionInfo") or []):
+                k = (p["appkey"], dt.date.fromisoformat(e["date"]))
+                rates = (e.get("retentionRate") or []) + [None] * 9
+                arr = (p["fetched_at"], p["page_id"], pos)
+                if k not in ret or ret[k][0] < arr:
+                    ret[k] = (arr, (e.get("totalInstallUser"), *rates[:9]))
+        elif p["kind"] == "duration" and isinstance(d.get("average"), int) and not isinstance(d.get("average"), bool):
+            k = (p["appkey"], p["req_date"])
+            arr = (p["fetched_at"], p["page_id"])
+            if k not in dur or dur[k][0] < arr:
+                dur[k] = (arr, d["average"])
+    got = {(r.appkey, r.stat_date): (r.install, r.duration, r.r1, r.r30)
+           for r in ingest.retention_ingest(spark, sf0001).collect()}
+    want = {}
+    for k in set(ret) | set(dur):
+        vals = ret[k][1] if k in ret else (None,) * 10
+        want[k] = (vals[0], dur[k][1] if k in dur else None, vals[1], vals[9])
+    assert got == want
