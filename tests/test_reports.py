@@ -12,8 +12,9 @@ from spendwise.plans.warehouse import Warehouse
 from test_oracle_sql import TABLES, canon
 
 
+@pytest.mark.parametrize("job", ["app_report", "app_report_by_country"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_app_report_matches_sql(spark, scale):
+def test_app_report_matches_sql(spark, scale, job):
     folder = os.path.join(data_dir(), scale)
     w = Warehouse(spark, folder)
     con = duckdb.connect()
@@ -23,8 +24,8 @@ def test_app_report_matches_sql(spark, scale):
     earnings = w.earnings_rollup.toPandas()
     con.register("retention", retention)
     con.register("earnings_rollup", earnings)
-    want = con.sql(oracles.sql_text("app_report")).fetchall()
-    got = [tuple(r) for r in reports.app_report(spark, folder).collect()]
+    want = con.sql(oracles.sql_text(job)).fetchall()
+    got = [tuple(r) for r in getattr(reports, job)(spark, folder).collect()]
     assert canon(got) == canon(want)
 
 
