@@ -12,7 +12,7 @@ from spendwise.plans.warehouse import Warehouse
 from test_oracle_sql import TABLES, canon
 
 
-@pytest.mark.parametrize("job", ["app_report", "app_report_by_country"])
+@pytest.mark.parametrize("job", ["app_report", "app_report_by_country", "daily_app_report"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_app_report_matches_sql(spark, scale, job):
     folder = os.path.join(data_dir(), scale)
@@ -24,6 +24,7 @@ def test_app_report_matches_sql(spark, scale, job):
     earnings = w.earnings_rollup.toPandas()
     con.register("retention", retention)
     con.register("earnings_rollup", earnings)
+    con.register("daily_activity", w.activity.toPandas())
     want = con.sql(oracles.sql_text(job)).fetchall()
     got = [tuple(r) for r in getattr(reports, job)(spark, folder).collect()]
     assert canon(got) == canon(want)
