@@ -71,3 +71,13 @@ def test_job_matches_sql(spark, name, scale):
 
 def test_registered_sql_names_are_jobs():
     assert set(oracles.oracle_queries()) == set(JOBS)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_spend_halves_match_sql(spark, scale):
+    folder = os.path.join(data_dir(), scale)
+    con = duck(folder)
+    ov = reports.overview(spark, folder).select("stat_date", "cost").collect()
+    assert canon([tuple(r) for r in ov]) == canon(con.sql(oracles.sql_text("overview_spend")).fetchall())
+    tot = reports.report_totals(spark, folder).select("cost", "active", "iaa", "first_day_iaa").collect()
+    assert canon([tuple(r) for r in tot]) == canon(con.sql(oracles.sql_text("report_totals_spend")).fetchall())
