@@ -84,3 +84,45 @@ def test_retention_brute_force(spark, sf0001):
         vals = ret[k][1] if k in ret else (None,) * 10
         want[k] = (vals[0], dur[k][1] if k in dur else None, vals[1], vals[9])
     assert got == want
+
+
+STRING_FIELDS = ["campaign_id", "campaign_name", "campaign_status", "campaign_daily_budget_status",
+                 "user_balance_status", "product_type", "created_time", "show_status"]
+LATEST = ["campaign_name", "campaign_status", "campaign_daily_budget_status", "user_balance_status",
+          "show_status", "today_daily_budget"]
+
+
+def _valid(item):
+    if not isinstance(item, dict):
+        return False
+    b = item.get("today_daily_budget")
+    if not isinstance(b, int) or isinstance(b, bool):
+        return False
+    if any(not isinstance(item.get(f), str) for f in STRING_FIELDS):
+        return False
+    return all(item.get(f) is None or isinstance(item.get(f), str)
+               for f in ("campaign_type", "sync_flow_resource_searchad"))
+
+
+def test_campaign_sync_brute_force(spark, odd):
+    seen = {}
+    for p in helpers.table(odd, "api_pages"):
+        if p["kind"] != "campaigns" or p["http_status"] != 200 or p["body"] is None:
+            continue
+        try:
+            d = json.loads(p["body"])
+        except ValueError:
+            continue
+        if not isinstance(d, dict) or d.get("code") != "200":
+            continue
+        for pos, item in enumerate(((d.get("data") or {}).get("data")) or []):
+            if _valid(item):
+                seen.setdefault(item["campaign_id"], []).append(((p["fetched_at"], p["page"], pos, p["page_id"]), p["advertiser_id"], item))
+    got = {r.campaign_id: r for r in ingest.campaign_sync(spark, odd).collect()}
+    assert set(got) == set(seen)
+    for cid, arr in seen.items():
+        last = max(arr, key=lambda x: x[0])
+        first = min(arr, key=lambda x: x[0])
+        r = got[cid]
+        assert r.advertiser_id == first[1] and r.created_time == first[2]["created_time"]
+        assert all(r[c] == last[2][c] for c in LATEST)
