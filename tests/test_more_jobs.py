@@ -126,3 +126,33 @@ def test_campaign_sync_brute_force(spark, odd):
         r = got[cid]
         assert r.advertiser_id == first[1] and r.created_time == first[2]["created_time"]
         assert all(r[c] == last[2][c] for c in LATEST)
+
+
+def test_audience_sync_brute_force(spark, odd):
+    seen = {}
+    for p in helpers.table(odd, "api_pages"):
+        if p["kind"] != "audiences" or p["http_status"] != 200 or p["body"] is None:
+            continue
+        try:
+            d = json.loads(p["body"])
+        except ValueError:
+            continue
+        if not isinstance(d, dict) or d.get("code") != "200":
+            continue
+        for pos, item in enumerate(((d.get("data") or {}).get("data")) or []):
+            if isinstance(item, dict) and isinstance(item.get("targeting_id"), int):
+                seen.setdefault(item["targeting_id"], []).append(((p["fetched_at"], p["page"], pos, p["page_id"]), p["advertiser_id"], item))
+
+    def joined(item, key):
+        vals = (item.get(key) or {}).get("value")
+        return ",".join(vals) if vals is not None else ""
+
+    got = {r.targeting_id: r for r in ingest.audience_sync(spark, odd).collect()}
+    assert set(got) == set(seen)
+    for tid, arr in seen.items():
+        last = max(arr, key=lambda x: x[0])[2]
+        r = got[tid]
+        assert r.advertiser_id == min(arr, key=lambda x: x[0])[1]
+        assert r.targeting_description == (last.get("targeting_description") or "")
+        assert (r.country, r.gender, r.age, r.language) == tuple(
+            joined(last, k) for k in ("current_custom_location_struct", "gender_struct", "age_struct", "language_struct"))
