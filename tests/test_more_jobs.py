@@ -156,3 +156,26 @@ def test_audience_sync_brute_force(spark, odd):
         assert r.targeting_description == (last.get("targeting_description") or "")
         assert (r.country, r.gender, r.age, r.language) == tuple(
             joined(last, k) for k in ("current_custom_location_struct", "gender_struct", "age_struct", "language_struct"))
+
+
+def test_missing_pages_brute_force(spark, odd):
+    import math
+
+    totals, have = {}, set()
+    for p in helpers.table(odd, "api_pages"):
+        if p["kind"] not in ("campaigns", "assets") or p["http_status"] != 200 or p["body"] is None:
+            continue
+        try:
+            d = json.loads(p["body"])
+        except ValueError:
+            continue
+        if not isinstance(d, dict) or d.get("code") != "200":
+            continue
+        k = (p["kind"], p["advertiser_id"])
+        t = (d.get("data") or {}).get("total")
+        if isinstance(t, int):
+            totals[k] = max(totals.get(k, t), t)
+        have.add((*k, p["page"]))
+    want = {(*k, n) for k, t in totals.items() for n in range(1, math.ceil(t / 50) + 1)} - have
+    got = {(r.kind, r.advertiser_id, r.page) for r in operations.missing_pages(spark, odd).collect()}
+    assert got == want
