@@ -179,3 +179,33 @@ def test_missing_pages_brute_force(spark, odd):
     want = {(*k, n) for k, t in totals.items() for n in range(1, math.ceil(t / 50) + 1)} - have
     got = {(r.kind, r.advertiser_id, r.page) for r in operations.missing_pages(spark, odd).collect()}
     assert got == want
+
+
+def test_discover_apps_brute_force(spark, odd):
+    fields = ["app_id", "app_name", "placement_id", "placement_name", "ad_type", "country", "stat_datetime",
+              "earnings", "reached_ad_requests", "matched_reached_ad_requests", "show_count", "click_count",
+              "click_through_rate", "ad_requests_match_rate", "ad_requests_show_rate"]
+    known = {a["app_id"] for a in helpers.table(odd, "ad_apps")}
+    best = {}
+    for p in helpers.table(odd, "earnings_pages"):
+        if p["http_status"] != 200 or p["body"] is None:
+            continue
+        try:
+            d = json.loads(p["body"])
+        except ValueError:
+            continue
+        if not isinstance(d, dict) or d.get("code") != "0" or d.get("data") is None:
+            continue
+        rows = d["data"].get("list") or []
+        if any(any(r.get(f) is None for f in fields) for r in rows):
+            continue
+        last_name = {}
+        for r in rows:
+            last_name[r["app_id"]] = r["app_name"]
+        for app, name in last_name.items():
+            key = (p["fetched_at"], p["page_id"])
+            if app not in best or key < best[app][0]:
+                best[app] = (key, name, p["client_id"])
+    want = {a: (v[1], v[2]) for a, v in best.items() if a not in known}
+    got = {r.app_id: (r.app_name, r.client_id) for r in ingest.discover_apps(spark, odd).collect()}
+    assert got == want
