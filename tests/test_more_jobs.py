@@ -209,3 +209,30 @@ def test_discover_apps_brute_force(spark, odd):
     want = {a: (v[1], v[2]) for a, v in best.items() if a not in known}
     got = {r.app_id: (r.app_name, r.client_id) for r in ingest.discover_apps(spark, odd).collect()}
     assert got == want
+
+
+def test_package_lookups_and_candidates(spark, odd):
+    latest, ruled_out = {}, set()
+    for p in helpers.table(odd, "api_pages"):
+        if p["kind"] != "package_lookup" or p["http_status"] != 200 or p["body"] is None:
+            continue
+        try:
+            d = json.loads(p["body"])
+        except ValueError:
+            continue
+        if not isinstance(d, dict) or (d.get("ret") or {}).get("code") != 0:
+            continue
+        k = (p["package_name"], p["client_id"])
+        ids = d.get("appids") or []
+        if not ids:
+            ruled_out.add(k)
+        if k not in latest or latest[k][0] < (p["fetched_at"], p["page_id"]):
+            latest[k] = ((p["fetched_at"], p["page_id"]), ids)
+    want = {k: ("bound", v[1][0]["value"]) if v[1] else ("miss", None) for k, v in latest.items()}
+    got = {(r.package_name, r.client_id): (r.outcome, r.app_id) for r in operations.apply_package_lookups(spark, odd).collect()}
+    assert got == want
+    unknown = {r.package_name for r in operations.unknown_packages(spark, odd).collect()}
+    capable = {a["client_id"] for a in helpers.table(odd, "ad_accounts") if a["connect_client_id"] is not None}
+    want_pairs = {(pk, c) for pk in unknown for c in capable} - ruled_out
+    got_pairs = {(r.package_name, r.client_id) for r in operations.package_candidates(spark, odd).collect()}
+    assert got_pairs == want_pairs
