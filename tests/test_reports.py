@@ -63,3 +63,23 @@ def test_no_python_udfs_and_pushdown(spark, sf001):
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     cur = reports.current_snapshot(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(record_date" in cur or "record_date" in cur.split("PushedFilters")[1][:200]
+
+
+def test_roas_curve_compat_equals_literal_join(spark, sf001):
+    w = Warehouse(spark, sf001)
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
+    con.register("earnings_rollup", w.earnings_rollup.toPandas())
+    want = con.sql("""
+        SELECT s.stat_date, s.record_date, CAST(sum(s.cost) AS DECIMAL(18,6)), CAST(sum(s.active) AS BIGINT),
+               CAST(sum(s.iaa) AS DECIMAL(18,6)), CAST(e.earnings AS DECIMAL(18,6))
+        FROM spend_snapshots s
+        LEFT JOIN (SELECT r.* FROM earnings_rollup r
+                   WHERE r.app_id IN (SELECT app_id FROM ad_apps WHERE package_name = 'com.lumenforge.tilecrush')) e
+          ON e.stat_date = s.stat_date
+        WHERE s.package_name = 'com.lumenforge.tilecrush' AND s.country = 'ALL'
+        GROUP BY s.stat_date, s.record_date, e.earnings
+    """).fetchall()
+    got = [tuple(r) for r in reports.roas_curve_compat(spark, sf001).collect()]
+    assert canon(got) == canon(want)
