@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendwise.llm import bpe, fingerprints, licenses, packing, quality, secrets, sharding, token_counts, toxicity
+from spendwise.llm import bpe, fingerprints, jaccard, licenses, packing, quality, secrets, sharding, token_counts, toxicity
 from spendwise.llm.documents import read_documents
 
 VOCABULARY = "word_bpe_49k.json"
@@ -53,3 +53,8 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document."""
     return secrets.scan(read_documents(spark, folder))
+
+
+def link_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents."""
+    return jaccard.link(read_documents(spark, folder))
