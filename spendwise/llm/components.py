@@ -17,8 +17,9 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
     roots of a round are written to ``folder``; a hub's edges are combined
     before they are shuffled.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct()
-    both = staged(both, folder, "edges")
+    # Written once before they are turned round: edges that were found twice might differ.
+    edges = staged(edges.select("a", "b").where("a <> b").distinct(), folder, "edges")
+    both = edges.union(edges.select("b", "a"))
     roots = staged(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("root")), folder, "roots-0")
     number = 0
     while True:

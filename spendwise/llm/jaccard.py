@@ -181,7 +181,7 @@ def link(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
 
     schema = "doc_id long, n_shingles long, node long, some array<long>, subsets array<struct<key:long,size:int,deleted:int>>"
     sizes = staged(map_texts(docs, make_sizes, schema), folder, "sizes").where("node is not null")
-    nodes = sizes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.max(F.size("some")).alias("n_some"))
+    nodes = sizes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
 
     # Light sets: a pair that shares a subset is similar if few enough elements are beyond it.
     subsets = sizes.select("node", F.explode("subsets").alias("s")).select("node", "s.*").distinct()
@@ -230,7 +230,7 @@ def link(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     )
 
     def scan(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("node")
+        group = group.drop_duplicates("node").sort_values("node")
         found = linked(group["node"].to_numpy(), list(group["elements"]), percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
