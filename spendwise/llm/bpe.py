@@ -44,6 +44,18 @@ def vocabulary(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write the characters up to U+00FF, by their UTF-8 bytes.
+
+    Bytes of printable characters are written as these, the others by the
+    characters from U+0100 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    letter = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+    return {c: "".join(letter[b] for b in chr(c).encode()) for c in range(256)}
+
+
 class Encoder:
     """Encodes runs of text without blanks, as the library encodes whole texts."""
 
@@ -57,7 +69,8 @@ class Encoder:
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self._spec = spec["model"]
         rules = json.dumps([spec["normalizer"], spec["pre_tokenizer"]], ensure_ascii=False)
-        self.apart = all(t.startswith("<|") for t in special) and '"Lowercase"' in rules and r"[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+" in rules
+        self.apart = all(t.startswith("<|") for t in special) and '"Lowercase"' in rules and '"ByteLevel"' in rules and r"[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+" in rules
+        self.bytes = byte_letters()
         self._words: dict[str, list[int]] = {}
         self.tokens = [self.whole.id_to_token(i) for i in range(self.whole.get_vocab_size())]
         self.memories: dict[str, dict] = {}
@@ -89,11 +102,7 @@ class Encoder:
         if ids is None:
             if len(self._words) > REMEMBERED:
                 self._words.clear()
-            if word.isascii() and word.isalpha():
-                ids = [t.id for t in self.whole.model.tokenize(word)]
-            else:
-                ids = self.whole.encode(word, add_special_tokens=False).ids
-            self._words[word] = ids
+            self._words[word] = ids = [t.id for t in self.whole.model.tokenize(word.translate(self.bytes))] if word else []
         return ids
 
     def word(self, word: str) -> list[int]:
@@ -139,23 +148,31 @@ def encoder(vocabulary_json: str) -> Encoder:
     return Encoder(vocabulary_json)
 
 
-def run_reader(coder: Encoder, use: str, of: Callable[[str], object]) -> Callable[[str], list]:
-    """A function that lists ``of(run)`` for each run of a text between blanks.
+class Memory(dict):
+    """Remembers what ``of`` gives for a run of text; emptied when full."""
+
+    def __init__(self, of: Callable[[str], object]):
+        self.of = of
+
+    def __missing__(self, run: str) -> object:
+        if len(self) > REMEMBERED:
+            self.clear()
+        self[run] = value = self.of(run)
+        return value
+
+
+def run_reader(coder: Encoder, use: str, of: Callable[[str], object]) -> Callable[[str], Iterator]:
+    """A function that gives ``of(run)`` for each run of a text between blanks.
 
     What ``of`` gave is remembered under the name ``use`` for later tasks of
-    the same worker, too.
+    the same worker, too. Two blanks in a row have an empty run between them.
     """
-    known = coder.memories.setdefault(use, {})
+    known = coder.memories.setdefault(use, Memory(of)).__getitem__
 
-    def runs(text: str) -> list:
-        if len(known) > REMEMBERED:
-            known.clear()
+    def runs(text: str) -> Iterator:
         if coder.apart and not CAREFUL.search(text):
             text = text.lower()
-        parts = text.translate(BREAKS).split(" ") if "\t" in text or "\r" in text else text.replace("\n", " ").split(" ")
-        for part in set(parts).difference(known):
-            known[part] = of(part)
-        return [known[p] for p in parts if p]
+        return map(known, (text.translate(BREAKS) if "\t" in text or "\r" in text else text.replace("\n", " ")).split(" "))
 
     return runs
 

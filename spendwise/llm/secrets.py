@@ -30,7 +30,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 IDENTIFIER = re.compile(r"[A-Za-z0-9_-]{6,}")
 # Log-likelihood ratio per character from which a word is taken for random.
-RANDOM = 1.0
+RANDOM = 0.5
 
 
 def patterns(text: str) -> list[Span]:
@@ -85,17 +85,25 @@ def transitions(docs: DataFrame) -> DataFrame:
 def ratios(docs: DataFrame) -> dict[tuple[str, str], float]:
     """Log-likelihood ratio of each step between characters, random to ordinary.
 
-    Unseen steps count once, so an empty corpus gives no ratios. The table is
-    bounded by the square of the patterns' alphabet.
+    Rare steps lean on how often the second character occurs at all. A corpus
+    without samples of both kinds gives no ratios. The table is bounded by the
+    square of the patterns' alphabet.
     """
     counts = {(r["random"], r["first"], r["second"]): r["n"] for r in transitions(docs).collect()}
     letters = {c for _, *pair in counts for c in pair}
     if len({random for random, _, _ in counts}) < 2:
         return {}
     after: Counter[tuple[bool, str]] = Counter()
-    for (random, first, _), n in counts.items():
+    onto: Counter[tuple[bool, str]] = Counter()
+    for (random, first, second), n in counts.items():
         after[random, first] += n
-    chance = lambda random, a, b: (counts.get((random, a, b), 0) + 1) / (after[random, a] + len(letters))
+        onto[random, second] += n
+    total = {kind: sum(n for (random, _), n in onto.items() if random == kind) for kind in (True, False)}
+
+    def chance(random: bool, a: str, b: str) -> float:
+        overall = (onto[random, b] + 1) / (total[random] + len(letters))
+        return (counts.get((random, a, b), 0) + len(letters) * overall) / (after[random, a] + len(letters))
+
     return {(a, b): math.log(chance(True, a, b) / chance(False, a, b)) for a in letters for b in letters}
 
 
