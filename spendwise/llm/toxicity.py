@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 # Hashed terms, and how many of them the machine sees.
 SPACE = 2**20
 FEATURES = 1024
+# The least log-likelihood ratio by which a term tells toxic documents from others.
+DIFFER = 15.0
 # First letters that count as a term of their own.
 STEM = 4
 # Labelled documents that the machine is fitted to, at most.
@@ -57,7 +59,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, features: int
 
     ``labels`` has ``doc_id`` and ``toxic``; null labels and ids are left out.
     At most ``sample`` documents are used. With one kind of label only,
-    nothing can be learnt and all scores are 0.
+    or no term that tells them apart, all scores are 0.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("double").alias("_label"))
     known = known.where(~held_out(F.col("doc_id"))).dropDuplicates(["doc_id"])
@@ -69,14 +71,18 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, features: int
         rows.unpersist()
         return ToxicityModel(None)
     toxic, clean = F.sum("_label"), F.sum(1 - F.col("_label"))
-    # How far the rates among toxic and clean documents differ, in standard errors.
-    a, b = (toxic + 0.5) / (n[1.0] + 1), (clean + 0.5) / (n[0.0] + 1)
-    differ = F.abs(a - b) / F.sqrt(a * (1 - a) / n[1.0] + b * (1 - b) / n[0.0])
+    both, share = toxic + clean, n[1.0] / (n[0.0] + n[1.0])
+    part = lambda count, expected: F.when(count > 0, 2 * count * F.log(count / expected)).otherwise(0.0)
+    differ = part(toxic, both * share) + part(clean, both * (1 - share))
     best = (
         rows.select(F.explode("_terms").alias("term"), "_label").groupBy("term").agg(differ.alias("differ"))
-        .orderBy(F.desc("differ"), "term").limit(features)
+        .where(F.col("differ") >= DIFFER).orderBy(F.desc("differ"), "term").limit(features)
     )
-    terms = CountVectorizerModel.from_vocabulary([r["term"] for r in best.collect()], "_terms", "_features")
+    vocabulary = [r["term"] for r in best.collect()]
+    if not vocabulary:
+        rows.unpersist()
+        return ToxicityModel(None)
+    terms = CountVectorizerModel.from_vocabulary(vocabulary, "_terms", "_features")
     terms.setBinary(True).setMinTF(1.0)
     machine = FMClassifier(
         featuresCol="_features", labelCol="_label", predictionCol="_predicted", probabilityCol="_probability",
