@@ -14,7 +14,7 @@ MONEY = "decimal(18,6)"
 # A plain decimal number as the ad-buying API writes money and ratios:
 # optional minus sign, digits, optional fraction. Anything else ("", "-",
 # "N/A", "1,024.50", padded text) is not a number and reads as zero.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,7 +44,7 @@ def yyyymmdd_date(c: Column | str) -> Column:
 
 def is_integer_text(c: Column | str) -> Column:
     """True when the text is a whole number written with digits only."""
-    return _col(c).rlike(r"^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def ratio_or_zero(num: Column, den: Column) -> Column:
@@ -105,3 +105,36 @@ def parse_once(df, expr: Column, name: str):
     node) keeps it a computed attribute that is never substituted.
     """
     return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def count(c: Column | str) -> Column:
+    """A whole count written as a number, also with zeros behind a point; else NULL."""
+    exact = _col(c).try_cast("decimal(38,6)")
+    whole = exact.try_cast("bigint")
+    return F.when(whole == exact, whole)
+
+
+def judge_page(pages, rows_complete: Column):
+    """Adds ``reason``: why a landed report page can't be used, or NULL.
+
+    The first that applies: ``http`` (status not 200), ``json`` (no body, or
+    not one JSON document), ``code`` (code not the text "0", or no data),
+    ``field`` (a row lacks something). Text behind the document, single quotes
+    and a numeric code aren't accepted.
+    """
+    document = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    facts = F.transform(F.array(document), lambda v: F.struct(
+        (F.size(F.try_variant_get(v, "$", "array<variant>")) == 1).alias("valid"),
+        (F.schema_of_variant(F.try_variant_get(v, "$[0].code", "variant")) == "STRING").alias("text_code"),
+        F.try_variant_get(v, "$[0].code", "string").alias("code"),
+        F.schema_of_variant(F.try_variant_get(v, "$[0].data", "variant")).alias("data"),
+    ))
+    said = lambda condition: F.coalesce(condition, F.lit(False))
+    judged = pages.select("*", F.explode(facts).alias("_said"))
+    return judged.withColumn(
+        "reason",
+        F.when(F.col("http_status") != 200, F.lit("http"))
+        .when(~said(F.col("_said.valid")), F.lit("json"))
+        .when(~said(F.col("_said.text_code") & (F.col("_said.code") == "0") & (F.col("_said.data") != "VOID")), F.lit("code"))
+        .when(~said(rows_complete), F.lit("field")),
+    ).drop("_said")

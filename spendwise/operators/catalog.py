@@ -85,11 +85,9 @@ def campaign_table(api: DataFrame) -> DataFrame:
 
 def skipped_campaign_items(api: DataFrame) -> DataFrame:
     """Per landed campaign page, how many items were skipped as malformed."""
-    items = ap.campaign_items(api)
-    return items.groupBy("page_id", "advertiser_id", "page").agg(
-        F.sum(F.when(~F.col("valid"), 1).otherwise(0)).alias("skipped"),
-        F.count(F.lit(1)).alias("items"),
-    )
+    bad = ap.campaign_items(api).filter(~F.col("valid")).groupBy("page_id").agg(F.count(F.lit(1)).alias("skipped"))
+    pages = ap.campaign_pages(api).join(bad, "page_id", "left")
+    return pages.select("page_id", "advertiser_id", "page", F.coalesce("skipped", F.lit(0)).alias("skipped"))
 
 
 AUDIENCE_COLUMNS = [

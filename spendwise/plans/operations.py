@@ -66,7 +66,7 @@ def run_rule_cycle(store: Store, w: Warehouse, stats: DataFrame, as_of: dt.datet
     log = store.read("ops_log")
     due = rules.due_rules(w.t.pause_rules, log, as_of)
     acts = store.stage(rules.gate_actions(rules.match_rules(due, stats), w.campaigns))[0]
-    entries = rules.unlogged(rules.record_actions(acts, due, log, as_of.date()), log)
+    entries = rules.unlogged(rules.record_actions(acts, due, log, as_of.date()), log, as_of)
     stamped = store.stage(_stamp(entries, log, as_of))[0]
     store.append(stamped.filter(F.col("kind") == "rule_action"), "ops_log")
     store.append(stamped.filter(F.col("kind") == "rule_run"), "ops_log")
@@ -202,17 +202,17 @@ def unknown_packages(spark: SparkSession, tables: str) -> DataFrame:
     return catalog.unknown_packages(w.spend_facts, w.t.ad_apps)
 
 
-def _misses(api: DataFrame) -> DataFrame:
-    return catalog.apply_package_lookups(ap.package_lookups(api)).filter(F.col("outcome") == "miss")
+def _ruled_out(api: DataFrame) -> DataFrame:
+    """(package, account) pairs of which any lookup came back empty."""
+    empty = F.coalesce(F.size("appids"), F.lit(0)) == 0
+    return ap.package_lookups(api).filter(empty).select("package_name", "client_id").distinct()
 
 
 def package_candidates(spark: SparkSession, tables: str) -> DataFrame:
     """Unknown packages paired with lookup-capable accounts not yet ruled out."""
     w = Warehouse(spark, tables)
     unknown = catalog.unknown_packages(w.spend_facts, w.t.ad_apps)
-    lookups = ap.package_lookups(w.t.api_pages)
-    ruled_out = lookups.filter(F.coalesce(F.size("appids"), F.lit(0)) == 0).select("package_name", "client_id")
-    return catalog.package_candidates(unknown, w.t.ad_accounts, ruled_out)
+    return catalog.package_candidates(unknown, w.t.ad_accounts, _ruled_out(w.t.api_pages))
 
 
 def apply_package_lookups(spark: SparkSession, tables: str) -> DataFrame:
@@ -230,11 +230,10 @@ def package_resolution(spark: SparkSession, tables: str) -> DataFrame:
     misses = outcomes.filter(F.col("outcome") == "miss").select("package_name", "client_id")
     store.write(misses.dropDuplicates(["package_name", "client_id"]), "package_misses")
     apps = store.write(catalog.bind_found_packages(w.t.ad_apps, outcomes, unknown), "ad_apps")
-    still = catalog.unknown_packages(w.spend_facts, apps)
-    store.write(still, "unknown_packages_next")
-    store.write(
-        catalog.package_candidates(still, w.t.ad_accounts, store.read("package_misses")), "package_candidates"
-    )
+    # A found package is no longer unknown, also if its app isn't in the catalog yet.
+    bound = outcomes.filter(F.col("outcome") == "bound").select("package_name")
+    still = store.write(unknown.join(bound, "package_name", "left_anti"), "unknown_packages_next")
+    store.write(catalog.package_candidates(still, w.t.ad_accounts, _ruled_out(w.t.api_pages)), "package_candidates")
     return apps.select("id", "app_id", "package_name")
 
 
@@ -319,3 +318,9 @@ def ad_request_planning(spark: SparkSession, tables: str, as_of: dt.datetime = D
     store.write(planning.plan_creatives(plans, ads, w.t.local_assets), "creative_plans")
     store.write(planning.asset_uploads(plans, ads, w.t.local_assets), "asset_uploads")
     return plans
+
+
+def skipped_campaign_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landed campaign page, how many malformed items were skipped."""
+    api = Warehouse(spark, tables).t.api_pages
+    return catalog.skipped_campaign_items(api)

@@ -44,9 +44,10 @@ def refresh_from_streams(
     after = None
     if rules:
 
-        def after(days: DataFrame) -> None:
+        def after(days: DataFrame, batch_id: int) -> None:
             stats = rollups.campaign_stats(store.read("spend_facts"), w.today)
-            run_rule_cycle(store, w, stats, w.as_of)
+            # Each batch's cycle has a time of its own, the same if it is replayed.
+            run_rule_cycle(store, w, stats, w.as_of + dt.timedelta(seconds=batch_id))
 
     spend = page_stream(w.spark, spend_path, "spend_pages", max_files)
     earnings = page_stream(w.spark, earnings_path, "earnings_pages", max_files)

@@ -131,6 +131,12 @@ CAMPAIGN_STRING_FIELDS = [
 CAMPAIGN_OPTIONAL_FIELDS = ["campaign_type", "sync_flow_resource_searchad"]
 
 
+def campaign_pages(api: DataFrame) -> DataFrame:
+    """Usable campaign pages, also those with an empty list."""
+    listed = _vget("$.data.data", "array<variant>").isNotNull()
+    return _usable(api, "campaigns", code="200").filter(listed).select("page_id", "advertiser_id", "page")
+
+
 def campaign_items(api: DataFrame) -> DataFrame:
     """Every ``data.data`` element of usable campaign pages, with ``valid``.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendwise.functions.columns import parse_once, yyyymmdd_date
+from spendwise.functions.columns import count, judge_page, parse_once, yyyymmdd_date
 
 STRING_FIELDS = [
     "app_id",
@@ -57,30 +57,20 @@ _REQUIRED = STRING_FIELDS + ["earnings"] + COUNT_FIELDS + RATE_FIELDS
 def classify_earnings_pages(pages: DataFrame) -> DataFrame:
     """Adds ``reason`` (NULL when usable) and the parsed ``rows`` array."""
     parsed = parse_once(pages, F.from_json("body", _PAGE_TYPE, _JSON_OPTIONS), "_j")
-    code = F.col("_j.code")
 
     def complete(r):
         cond = None
         for f in _REQUIRED:
             c = r[f].isNotNull()
             if f in COUNT_FIELDS:
-                c = r[f].rlike(r"^-?[0-9]+$")
+                c = count(r[f]).isNotNull()
             elif f == "earnings" or f in RATE_FIELDS:
                 c = r[f].try_cast("double").isNotNull()
             cond = c if cond is None else cond & c
         return cond
 
-    return (
-        parsed.withColumn("rows", F.col("_j.data.list"))
-        .withColumn(
-            "reason",
-            F.when(F.col("http_status") != 200, F.lit("http"))
-            .when(F.col("body").isNull() | F.col("_j._corrupt").isNotNull(), F.lit("json"))
-            .when(code.isNull() | (code != "0") | F.col("_j.data").isNull(), F.lit("code"))
-            .when(F.col("rows").isNull() | ~F.forall("rows", complete), F.lit("field")),
-        )
-        .drop("_j")
-    )
+    rows = parsed.withColumn("rows", F.col("_j.data.list"))
+    return judge_page(rows, F.col("_j._corrupt").isNull() & F.forall("rows", complete)).drop("_j")
 
 
 def earnings_page_rejects(pages: DataFrame, classified: DataFrame | None = None) -> DataFrame:
@@ -109,7 +99,7 @@ def earnings_rows(pages: DataFrame, classified: DataFrame | None = None) -> Data
         *[F.col(f"r.{f}").alias(f) for f in STRING_FIELDS if f != "stat_datetime"],
         yyyymmdd_date(F.col("r.stat_datetime")).alias("stat_date"),
         F.col("r.earnings").try_cast("decimal(18,6)").alias("earnings"),
-        *[F.col(f"r.{f}").cast("bigint").alias(f) for f in COUNT_FIELDS],
+        *[count(F.col(f"r.{f}")).alias(f) for f in COUNT_FIELDS],
         *[F.col(f"r.{f}").cast("double").alias(f) for f in RATE_FIELDS],
         "client_id",
         "page_id",

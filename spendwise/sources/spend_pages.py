@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendwise.functions.columns import money, parse_once, ratio, yyyymmdd_date
+from spendwise.functions.columns import count, judge_page, money, parse_once, ratio, yyyymmdd_date
 
 # Identifier fields of a report row, in the report's order.
 ID_FIELDS = [
@@ -116,20 +116,9 @@ def classify_spend_pages(pages: DataFrame) -> DataFrame:
     corrupt-record column instead of failing the job.
     """
     parsed = parse_once(pages, F.from_json("body", _PAGE_TYPE, _JSON_OPTIONS), "_j")
-    bad_json = F.col("body").isNull() | F.col("_j._corrupt").isNotNull()
-    code = F.col("_j.code")
-    rows = F.col("_j.data.list")
-    return (
-        parsed.withColumn("rows", rows)
-        .withColumn(
-            "reason",
-            F.when(F.col("http_status") != 200, F.lit("http"))
-            .when(bad_json, F.lit("json"))
-            .when(code.isNull() | (code != "0") | F.col("_j.data").isNull(), F.lit("code"))
-            .when(F.col("rows").isNull() | ~F.forall("rows", _all_present), F.lit("field")),
-        )
-        .drop("_j")
-    )
+    rows = parsed.withColumn("rows", F.col("_j.data.list"))
+    complete = F.col("_j._corrupt").isNull() & F.forall("rows", _all_present)
+    return judge_page(rows, complete).drop("_j")
 
 
 def _all_present(r: Column) -> Column:
@@ -137,7 +126,7 @@ def _all_present(r: Column) -> Column:
     for f in _REQUIRED:
         c = r[f].isNotNull()
         if f in _COUNTS:
-            c = r[f].rlike(r"^-?[0-9]+$")
+            c = count(r[f]).isNotNull()
         cond = c if cond is None else (cond & c)
     return cond
 
@@ -184,7 +173,7 @@ def spend_rows(pages: DataFrame, classified: DataFrame | None = None) -> DataFra
         F.col("r.country").alias("country"),
         yyyymmdd_date(F.col("r.stat_datetime")).alias("stat_date"),
     ]
-    cols += [F.col(f"r.{api}").cast("bigint").alias(ours) for api, ours in COUNT_FIELDS]
+    cols += [count(F.col(f"r.{api}")).alias(ours) for api, ours in COUNT_FIELDS]
     cols += [money(F.col(f"r.{api}")).alias(ours) for api, ours in MONEY_FIELDS]
     cols += [ratio(F.col(f"r.{api}")).alias(ours) for api, ours in RATIO_FIELDS]
     cols += ["page_id", "fetched_at", "page", "pos"]

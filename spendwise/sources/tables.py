@@ -87,25 +87,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-# Landing tables whose rows carry whole API responses: parsing them is the
-# CPU-heavy step, so their scans are spread over all task slots.
-LANDING_TABLES = ("spend_pages", "earnings_pages", "api_pages")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robins a scan that has fewer splits than task slots.
-
-    A small landing file is often a single Parquet row group, i.e. one
-    task; parsing its JSON bodies would then run on one core. A large
-    table already has at least one split per slot and is left alone, so
-    this never adds a shuffle at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 class Tables:
     """Lazy, memoised access to the tables of one folder."""
 
@@ -120,6 +101,5 @@ class Tables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            df = read_table(self.spark, self.root, name)
-            self._cache[name] = spread(df) if name in LANDING_TABLES else df
+            self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]

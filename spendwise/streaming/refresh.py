@@ -74,7 +74,7 @@ def spend_batch_handler(
     store: Store,
     base: DataFrame,
     as_of: dt.date,
-    after: Callable[[DataFrame], None] | None = None,
+    after: Callable[[DataFrame, int], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler: merge pages, then refresh the touched days."""
 
@@ -88,7 +88,7 @@ def spend_batch_handler(
             ingest_spend_pages(store, pages)
             refresh_touched_snapshots(store, base, days, as_of)
             if after is not None:
-                after(days)
+                after(days, batch_id)
         finally:
             pages.unpersist()
 

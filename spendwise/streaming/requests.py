@@ -67,14 +67,10 @@ def drain_pending(store: Store, apps: DataFrame, today: dt.date) -> None:
     """Keeps polling until no pending ad is left unhandled.
 
     Every picked ad is recorded as planned or skipped, so each poll shrinks
-    the open set; the poll count is still bounded by the number of pending
-    requests as a guard.
+    the open set.
     """
     if store.exists("ad_request_queue"):
-        queue = store.read("ad_request_queue").filter(F.col("campaign_id").isNull())
-        polls = queue.select("request_id").distinct().count() // planning.REQUESTS_PER_POLL + 2
-        for _ in range(polls):
-            if plan_next(store, apps, today) == 0:
-                break
+        while plan_next(store, apps, today):
+            pass
     if not store.exists("ad_group_plans"):
         store.write(planning.plan_ad_groups(store.read("ad_request_queue").limit(0), apps, today), "ad_group_plans")

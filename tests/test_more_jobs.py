@@ -236,3 +236,33 @@ def test_package_lookups_and_candidates(spark, odd):
     want_pairs = {(pk, c) for pk in unknown for c in capable} - ruled_out
     got_pairs = {(r.package_name, r.client_id) for r in operations.package_candidates(spark, odd).collect()}
     assert got_pairs == want_pairs
+
+
+def test_skipped_campaign_items(spark, odd):
+    """Against a plain reading of the landed pages."""
+    import json
+
+    from helpers import table
+    from spendwise.plans.operations import skipped_campaign_items
+
+    text = ["campaign_id", "campaign_name", "campaign_status", "campaign_daily_budget_status", "user_balance_status",
+            "product_type", "created_time", "show_status"]
+
+    def good(item):
+        return (
+            isinstance(item, dict) and type(item.get("today_daily_budget")) is int
+            and all(isinstance(item.get(f), str) for f in text)
+            and all(isinstance(item.get(f), str | None) for f in ("campaign_type", "sync_flow_resource_searchad"))
+        )
+
+    want = {}
+    for p in table(odd, "api_pages"):
+        if p["kind"] == "campaigns" and p["http_status"] == 200:
+            try:
+                d = json.loads(p["body"] or "")
+            except ValueError:
+                continue
+            items = (d.get("data") or {}).get("data") if d.get("code") == "200" else None
+            if isinstance(items, list):
+                want[p["page_id"]] = sum(not good(i) for i in items)
+    assert {r.page_id: r.skipped for r in skipped_campaign_items(spark, odd).collect()} == want
