@@ -16,7 +16,6 @@ blocks, each pair of which is one task. Only links that connect are kept.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -31,15 +30,13 @@ from pyspark.sql.window import Window
 from spendwise.llm.components import components
 from spendwise.llm.documents import importable, map_texts, scratch, staged
 
-WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-UPPER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
 # Elements whose lists one task scans, and one element in so many that tells rare ones.
 BLOCK = 2_000_000
 SAMPLE = 4
 # Word hashes that a worker remembers.
 REMEMBERED = 500_000
 
-_words: dict[str, int] = {}
+_words: dict[bytes, int] = {}
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -51,14 +48,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def shingles(text: str | None, n: int) -> np.ndarray:
     """The set of a text's n-grams of words as sorted hashes; fewer words make one."""
-    text = text or ""
-    words = WORDS.findall(text.lower() if text.isascii() else text.translate(UPPER))
+    # Of bytes, only A-Z have a lower case, and only blanks and \t to \r split words.
+    words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
     if len(_words) > REMEMBERED:
         _words.clear()
     for w in set(words).difference(_words):
-        _words[w] = int.from_bytes(blake2b(w.encode(), digest_size=8).digest())
+        _words[w] = int.from_bytes(blake2b(w, digest_size=8).digest())
     hashes = np.array([_words[w] for w in words], np.uint64)
     n = min(n, len(words))
     grams = np.full(len(words) - n + 1, n, np.uint64)
@@ -217,7 +214,10 @@ def link(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     sets = staged(map_texts(texts, make_sets, "node long, n long, elements array<long>, keys array<long>"), folder, "sets")
     first = F.min("node").over(Window.partitionBy("key"))
     near = sets.select("node", F.explode("keys").alias("key")).withColumn("first", first).where("node <> first")
-    groups = components(near.select(F.col("node").alias("a"), F.col("first").alias("b")), f"{folder}/groups")
+    # All a node's firsts belong together, so they are tied to the least of them, not each to the node.
+    tied = near.select("node", "first").distinct().withColumn("least", F.min("first").over(Window.partitionBy("node")))
+    ends = F.explode(F.array("node", "first")).alias("a")
+    groups = components(tied.select(ends, F.col("least").alias("b")), f"{folder}/groups")
 
     grouped = groups.join(sets.select("node", "n"), "node").groupBy("root").agg(F.sum("n").alias("weight"))
     tasks = grouped.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0] // BLOCK + spark.sparkContext.defaultParallelism
