@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
+from spendwise.sinks.store import checkpoint_root
+
 # Texts turned into Python strings at a time inside a task.
 SLICE = 256
 
@@ -59,10 +61,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[Iterable[tuple]], Iter
 
 def scratch(spark: SparkSession) -> str:
     """A new folder for staged tables, in the folder ``spark.checkpoint.dir`` names."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{base.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
 
 
 def staged(df: DataFrame, folder: str, name: str) -> DataFrame:
