@@ -65,3 +65,34 @@ def test_pending_requests_take_first_eight(spark, sf001):
             first[r["request_id"]] = min(first.get(r["request_id"], r["create_time"]), r["create_time"])
     top = sorted(first, key=lambda k: (first[k], k))[:8]
     assert {r.request_id for r in got} <= set(top)
+
+
+def _brute_creatives(folder, planned):
+    links = {}
+    for a in helpers.table(folder, "local_assets"):
+        for link in a["links"] or []:
+            k = (a["file_hash_sha256"], link["advertiser_id"])
+            links[k] = min(links.get(k, link["remote_asset_id"]), link["remote_asset_id"])
+    out = set()
+    for r in helpers.table(folder, "ad_requests"):
+        if r["id"] not in planned:
+            continue
+        kept = 0
+        for c in json.loads(r["create_params"]).get("creatives") or []:
+            ids = {k: [links.get((a["file_hash_sha256"], r["advertiser_id"])) for a in c.get(k) or []] for k in ("icons", "videos", "images")}
+            if None in ids["icons"][:1] + ids["videos"][:1]:
+                continue
+            images = tuple(i for i in ids["images"] if i is not None)
+            first = [(ids[k] or [None])[0] for k in ("icons", "videos")]
+            out.add((r["id"], f"{c['creative_name']}-{kept}", c["size"].replace("x", "*"), c.get("text"), *first, images))
+            kept += 1
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_creatives_brute_force(spark, scale):
+    folder = os.path.join(data_dir(), scale)
+    want = _brute_creatives(folder, _brute_plans(folder))
+    got = operations.plan_creatives(spark, folder).collect()
+    assert want and len(got) == len(want)
+    assert {(r.id, r.creative_name, r.size, r.text, r.icon_id, r.video_id, tuple(r.image_ids)) for r in got} == want
