@@ -39,6 +39,16 @@ def test_membership_gates_and_ieee_roas(spark):
     assert (2, "c5") in compat and (1, "c1") in compat
 
 
+def test_substring_scope_of_a_long_list(spark):
+    # made-up ids; each second one is listed, and "00007" occurs inside several
+    ids = [f"73{i:05d}" for i in range(4000)]
+    rs = _rules(spark, [(1, True, None, ",".join(ids[::2]), D(0), None, None, 0.5, 4, 1, None, None)])
+    st = spark.createDataFrame([("p", f"c{i}", i, D(9), D(1), 5) for i in [*ids[:50], "00007", "x" * 40_000]], STATS)
+    got = {r.advertiser_id for r in rules.match_rules(rs, st, compat=True).collect()}
+    text = ",".join(ids[::2])
+    assert got == {i for i in [*ids[:50], "00007"] if i in text}
+
+
 def test_due_rules_and_run_marks(spark):
     rs = _rules(spark, [
         (1, True, None, "1", D(0), None, None, 1.0, 1, 1, 10, 15),
