@@ -111,13 +111,12 @@ def discover_countries(
     return names
 
 
-def retention_table(api: DataFrame, analytics_apps: DataFrame) -> DataFrame:
-    """Per-app daily retention from retention and session-length responses.
+def retention_parts(api: DataFrame, analytics_apps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the two writers of the retention table supply per app and day.
 
-    Two writers own separate columns: the latest retention page of a day
-    supplies install and the nine rates (NULLs included); the latest
-    integer session-length response supplies duration. Only appkeys bound
-    to a package count.
+    The latest retention page of a day supplies install and the nine rates
+    (NULLs included); the latest integer session-length response supplies
+    duration. Only appkeys bound to a package count.
     """
     bound = analytics_apps.filter(F.col("package_name").isNotNull()).select("appkey").distinct()
     ret = ap.retention_elements(api).join(bound, "appkey", "left_semi")
@@ -131,13 +130,14 @@ def retention_table(api: DataFrame, analytics_apps: DataFrame) -> DataFrame:
     dur = dur.groupBy("appkey", "stat_date").agg(
         F.max_by("duration", F.struct("fetched_at", "page_id")).alias("duration")
     )
-    out = ret.join(dur, ["appkey", "stat_date"], "full")
-    return out.select(
-        "appkey",
-        "stat_date",
-        F.col("_r.install").alias("install"),
-        "duration",
-        *[F.col(f"_r.{c}").alias(c) for c in ap.RETENTION_DAYS],
+    return ret.select("appkey", "stat_date", "_r.*"), dur
+
+
+def retention_table(api: DataFrame, analytics_apps: DataFrame) -> DataFrame:
+    """Per-app daily retention from retention and session-length responses."""
+    ret, dur = retention_parts(api, analytics_apps)
+    return ret.join(dur, ["appkey", "stat_date"], "full").select(
+        "appkey", "stat_date", "install", "duration", *ap.RETENTION_DAYS
     )
 
 

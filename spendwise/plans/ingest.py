@@ -17,6 +17,7 @@ from spendwise.operators import catalog, ingest, rollups
 from spendwise.operators.tables import insert_missing, number_rows, upsert
 from spendwise.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from spendwise.sinks.store import Store
+from spendwise.sources import api_pages as ap
 from spendwise.sources import earnings_pages as ep
 from spendwise.sources import spend_pages as sp
 
@@ -238,18 +239,36 @@ def discover_countries(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.discover_countries(Warehouse(spark, tables).t.earnings_pages)
 
 
-def retention_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-app daily retention table from landed retention and duration pages."""
-    w = Warehouse(spark, tables)
-    store = Store.fresh(spark, "retention")
-    return store.write(w.retention, "retention")
+def merge_delivery(store: Store, name: str, delivered: DataFrame, key: list[str], replace: list[str]) -> DataFrame:
+    """Upserts a delivery into a stored table, which need not exist yet.
+
+    A key that is stored takes the delivered ``replace`` columns and keeps the
+    others; rows that the delivery doesn't name stay as they are.
+    """
+    if not store.exists(name):
+        return store.write(delivered, name)
+    return store.write(upsert(store.read(name), delivered, key, replace), name, reads_target=True)
 
 
-def activity_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-app daily activity table from landed activity pages."""
+def retention_ingest(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
+    """Per-app daily retention table from landed retention and duration pages,
+    merged into ``store`` if given. Each page kind replaces only its columns."""
     w = Warehouse(spark, tables)
-    store = Store.fresh(spark, "activity")
-    return store.write(w.activity, "daily_activity")
+    store = store or Store.fresh(spark, "retention")
+    if not store.exists("retention"):
+        return store.write(w.retention, "retention")
+    key = ["appkey", "stat_date"]
+    rates, durations = ingest.retention_parts(w.t.api_pages, w.t.analytics_apps)
+    merged = upsert(store.read("retention"), rates, key, [c for c in rates.columns if c not in key])
+    return store.write(upsert(merged, durations, key, ["duration"]), "retention", reads_target=True)
+
+
+def activity_ingest(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
+    """Per-app daily activity table from landed activity pages, merged into
+    ``store`` if given."""
+    w = Warehouse(spark, tables)
+    store, key = store or Store.fresh(spark, "activity"), ["appkey", "stat_date"]
+    return merge_delivery(store, "daily_activity", w.activity, key, [c for c in w.activity.columns if c not in key])
 
 
 def analytics_app_sync(spark: SparkSession, tables: str) -> DataFrame:
@@ -259,26 +278,37 @@ def analytics_app_sync(spark: SparkSession, tables: str) -> DataFrame:
     return store.write(catalog.analytics_app_sync(w.t.api_pages, w.t.analytics_apps), "analytics_apps")
 
 
-def campaign_sync(spark: SparkSession, tables: str) -> DataFrame:
-    """Campaign table with statuses and budgets from landed campaign pages."""
+def campaign_sync(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
+    """Campaign table with statuses and budgets from landed campaign pages,
+    merged into ``store`` if given."""
     w = Warehouse(spark, tables)
-    store = Store.fresh(spark, "campaigns")
+    store = store or Store.fresh(spark, "campaigns")
     store.write(catalog.skipped_campaign_items(w.t.api_pages), "campaign_page_skips")
-    return store.write(w.campaigns, "campaigns")
+    return merge_delivery(store, "campaigns", w.campaigns, ["campaign_id"], catalog.CAMPAIGN_LATEST)
 
 
-def audience_sync(spark: SparkSession, tables: str) -> DataFrame:
-    """Audience package table from landed audience pages."""
+def audience_sync(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
+    """Audience package table from landed audience pages, merged into
+    ``store`` if given."""
     w = Warehouse(spark, tables)
-    store = Store.fresh(spark, "audiences")
-    return store.write(catalog.audience_table(w.t.api_pages), "audiences")
+    store = store or Store.fresh(spark, "audiences")
+    return merge_delivery(
+        store, "audiences", catalog.audience_table(w.t.api_pages), ["targeting_id"], catalog.AUDIENCE_COLUMNS
+    )
 
 
-def placement_sync(spark: SparkSession, tables: str) -> DataFrame:
-    """Advertisers' placements with their detail documents."""
+def placement_sync(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
+    """Advertisers' placements with their detail documents, merged into
+    ``store`` if given. A stored detail is never replaced, only filled; details
+    are kept, since one can land before its placement is listed."""
     w = Warehouse(spark, tables)
-    store = Store.fresh(spark, "placements")
-    return store.write(catalog.placement_table(w.t.api_pages), "placements")
+    store = store or Store.fresh(spark, "placements")
+    details, listed = ap.placement_details(w.t.api_pages), catalog.placement_table(w.t.api_pages)
+    details = store.read_or_empty("placement_details", details).union(details).distinct()
+    details = store.write(details, "placement_details", reads_target=True)
+    if store.exists("placements"):
+        listed = upsert(store.read("placements"), listed, catalog.PLACEMENT_KEY, ["creative_size_name", "content"])
+    return store.write(catalog.attach_placement_detail(listed, details), "placements", reads_target=True)
 
 
 def asset_sync(spark: SparkSession, tables: str) -> DataFrame:
