@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwise.llm import bpe, jaccard, packing, quality, secrets, toxicity
-from spendwise.llm.documents import read_documents, scratch, staged
+from spendwise.llm.documents import read_documents, read_labels, scratch, staged
 from spendwise.llm.queries import VOCABULARY
 
 
@@ -22,12 +22,12 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return without(docs, quality.judge(docs).where("not kept"))
+    return without(docs, quality.judge(docs, read_labels(spark, sf_dir)).where("not kept"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents scored as toxic, by labels of those at hand."""
-    model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet"))
+    model = toxicity.fit(docs, read_labels(spark, sf_dir))
     return model.score(docs).where("toxicity < 0.7").select(docs.columns)
 
 

@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +27,16 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def read_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``labels`` table of a folder: ``doc_id``, ``quality`` and ``toxic``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Documents kept for testing: never fitted to, and held out wherever they appear."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
 def importable(spark: SparkSession) -> None:
     """Lets Python workers on this machine import the package from where it is.
 

@@ -3,7 +3,8 @@
 A document's characters are counted by class and its common words by word.
 Both histograms are compared with those of the language's documents by the
 Jensen-Shannon distance. Short texts have rough histograms, so each
-comparison asks for a minimum length.
+comparison asks for a minimum length. How far is too far follows from the
+distances of documents labelled good.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendwise.llm.documents import scratch, staged
+from spendwise.llm.documents import held_out, scratch, staged
 
 SPACE = r"[ \t-\r]+"
 # Patterns of all characters outside a class; letters that fit none are lower case.
@@ -25,8 +26,12 @@ COMMON = (
 ).split()
 # Words, and characters, from which a histogram is compared.
 LEAST_WORDS, LEAST_CHARS = 100, 200
-# Distances (0 to 1) from which a text is rejected.
-FAR_CHARS, FAR_WORDS = 0.25, 0.4
+# Share of a language's good documents that lie within each limit.
+WITHIN = 0.99
+# Labelled good documents from which a limit is drawn.
+LEAST_GOOD = 100
+# Limits of the distances (0 to 1) where too few documents are labelled.
+FAR_CHARS, FAR_WORDS = 0.2, 0.2
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -86,18 +91,35 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda a, b: a + b) / 2))
 
 
-def judge(docs: DataFrame) -> DataFrame:
+def limits(near: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distances from which texts are rejected: by language, and for all others.
+
+    Drawn from the documents labelled good that aren't held out.
+    """
+    good = labels.where((F.col("quality") == 1) & ~held_out(F.col("doc_id"))).select("doc_id")
+    known = near.where(~F.col("base_failed")).join(good, "doc_id", "left_semi")
+    limit = lambda name: F.when(F.count(name) >= LEAST_GOOD, F.percentile_approx(name, F.lit(WITHIN), F.lit(10_000)))
+    by_lang = known.where("lang is not null").groupBy("lang").agg(limit("chars_distance").alias("far_chars"), limit("words_distance").alias("far_words"))
+    overall = known.agg(
+        F.coalesce(limit("chars_distance"), F.lit(FAR_CHARS)).alias("all_chars"), F.coalesce(limit("words_distance"), F.lit(FAR_WORDS)).alias("all_words"),
+    )
+    return by_lang, overall
+
+
+def judge(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Judges every document by its measures and its distance from its language.
 
-    Returns ``doc_id``, the measures, ``base_failed``, ``chars_distance``,
-    ``words_distance`` and ``kept``. Texts under 20 words fail, and so do
-    texts of which more than 30 in 100 words stand in repeated windows. A
-    language's reference is the mean of its other long documents; documents
-    without a language are compared with the mean of all. A null text has no
-    words and fails; repeated rows keep their rows.
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good documents; without
+    enough of them fixed limits hold. Returns ``doc_id``, the measures,
+    ``base_failed``, ``chars_distance``, ``words_distance`` and ``kept``. Texts
+    under 20 words fail, and so do texts of which more than 30 in 100 words
+    stand in repeated windows. A language's reference is the mean of its other
+    long documents; documents without a language are compared with the mean of
+    all. A null text has no words and fails; repeated rows keep their rows.
     """
+    folder = scratch(docs.sparkSession)
     rows = measures(docs).withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-    rows = staged(rows, scratch(docs.sparkSession), "measures")
+    rows = staged(rows, folder, "measures")
     rows = rows.withColumn("p", shares("classes", "n_chars")).withColumn("q", shares("common", "n_words"))
     mean = lambda name, n: F.array(*[F.avg(F.col(name)[i]) for i in range(n)]).alias(f"{name}_mean")
     good = rows.where(~F.col("base_failed") & (F.col("n_words") >= LEAST_WORDS))
@@ -110,7 +132,16 @@ def judge(docs: DataFrame) -> DataFrame:
         .withColumn("chars_distance", F.when(F.col("n_chars") >= LEAST_CHARS, distance(F.col("p"), F.coalesce("p_mean", "p_all"))))
         .withColumn("words_distance", F.when(F.col("n_words") >= LEAST_WORDS, distance(F.col("q"), F.coalesce("q_mean", "q_all"))))
     )
-    far = F.coalesce(F.col("chars_distance") >= FAR_CHARS, F.lit(False)) | F.coalesce(F.col("words_distance") >= FAR_WORDS, F.lit(False))
+    near = near.select(
+        "doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "chars_distance", "words_distance",
+    )
+    far_chars, far_words = F.lit(FAR_CHARS), F.lit(FAR_WORDS)
+    if labels is not None:
+        near = staged(near, folder, "distances")
+        by_lang, overall = limits(near, labels)
+        near = near.join(F.broadcast(by_lang), "lang", "left").crossJoin(F.broadcast(overall))
+        far_chars, far_words = F.coalesce("far_chars", "all_chars"), F.coalesce("far_words", "all_words")
+    far = F.coalesce(F.col("chars_distance") >= far_chars, F.lit(False)) | F.coalesce(F.col("words_distance") >= far_words, F.lit(False))
     return near.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~far).alias("kept"), "chars_distance", "words_distance",

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendwise.llm import bpe, fingerprints, jaccard, licenses, packing, quality, secrets, sharding, token_counts, toxicity
-from spendwise.llm.documents import read_documents
+from spendwise.llm.documents import read_documents, read_labels
 
 VOCABULARY = "word_bpe_49k.json"
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the ``labels`` table."""
-    return toxicity.score_toxicity(read_documents(spark, folder), spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
+    return toxicity.score_toxicity(read_documents(spark, folder), read_labels(spark, folder))
 
 
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,8 +21,8 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality measures and verdict of every document."""
-    return quality.judge(read_documents(spark, folder))
+    """Quality measures and verdict of every document, with limits learnt from the ``labels`` table."""
+    return quality.judge(read_documents(spark, folder), read_labels(spark, folder))
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:

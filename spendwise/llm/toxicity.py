@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendwise.llm.documents import held_out
+
 # Hashed terms, and how many of them the machine sees.
 SPACE = 2**20
 FEATURES = 1024
@@ -34,11 +36,6 @@ def hashed_terms(text: Column) -> Column:
     return F.array_distinct(F.concat(F.transform(words, lambda w: number(w, 0)), F.transform(stems, lambda w: number(w, 1))))
 
 
-def held_out(doc_id: Column) -> Column:
-    """Documents kept for testing: never fitted to, and held out wherever they appear."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
-
-
 class ToxicityModel:
     """A fitted machine and its features."""
 
