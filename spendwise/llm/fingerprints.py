@@ -26,6 +26,8 @@ BLOCKS = (16, 16, 32, 64, 128)
 SECTION = 8
 # Rows that are compared side by side, and the most groups of them.
 GROUP, GROUPS = 2_000, 10_000
+# Puts a 64-bit hash below every 64-bit id.
+BELOW = 2.0**65
 
 
 def digest(data: bytes) -> bytes:
@@ -88,23 +90,27 @@ def beside_next(docs: DataFrame) -> DataFrame:
 
     The first row of the group above closes each group as a guest, and the
     first row of all closes the last, so every row meets the one after it. The
-    groups are ranges of ids, and only one row of each is copied.
+    groups are ranges of ids, and only one row of each is copied. Rows without
+    an id come last, by a hash of their text that is below every id.
     """
-    docs = docs.select("doc_id", "text", F.col("doc_id").cast("double").alias("id"))
-    ids = docs.select("doc_id", "id")
+    number, mixed = F.col("doc_id").cast("double"), F.xxhash64("text").cast("double") - BELOW
+    # Only rows without an id need their text read here.
+    ids = docs.where("doc_id is not null").select(number.alias("id")).unionAll(docs.where("doc_id is null").select(mixed.alias("id")))
+    docs = docs.select("doc_id", "text", F.coalesce(number, mixed).alias("id"))
     n = min(GROUPS, ids.count() // GROUP + 1)
     cuts = sorted(set(ids.approxQuantile("id", [i / n for i in range(1, n)], 0.1 / n))) if n > 1 else []
     group = Bucketizer(splits=[-float("inf"), *(cuts or [0.0]), float("inf")], inputCol="id", outputCol="group")
-    firsts = sorted(tuple(r) for r in group.transform(ids).groupBy("group").agg(F.max("doc_id")).collect())
+    firsts = sorted(tuple(r) for r in group.transform(ids).groupBy("group").agg(F.max("id")).collect())
     hosts = [(first, firsts[(i + 1) % len(firsts)][0]) for i, (_, first) in enumerate(firsts)]
-    guests = docs.sparkSession.createDataFrame(hosts, "first long, host double")
+    guests = docs.sparkSession.createDataFrame(hosts, "first double, host double")
     rows = group.transform(docs)
     places = F.array(F.struct(F.col("group").alias("group"), F.lit(False).alias("guest")), F.struct(F.col("host").alias("group"), F.lit(True).alias("guest")))
     return (
-        rows.join(F.broadcast(guests), F.col("doc_id") == F.col("first"), "left")
-        .select("doc_id", "text", F.explode(F.filter(places, lambda p: p["group"].isNotNull())).alias("place"))
-        .select("doc_id", "text", "place.group", "place.guest")
-        .repartition("group").sortWithinPartitions("group", "guest", F.desc("doc_id"), F.xxhash64("text"))
+        rows.join(F.broadcast(guests), F.col("id") == F.col("first"), "left")
+        .select("doc_id", "text", "id", F.explode(F.filter(places, lambda p: p["group"].isNotNull())).alias("place"))
+        .select("doc_id", "text", "id", "place.group", "place.guest")
+        .repartition("group").sortWithinPartitions("group", "guest", F.desc("id"), F.desc("doc_id"), F.xxhash64("text"))
+        .drop("id")
     )
 
 
@@ -115,7 +121,7 @@ def compare(docs: DataFrame) -> DataFrame:
     document by falling id; the first document follows the last. Returns
     ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited, near_next``. A null text counts as empty. Rows without an id
-    can't be put in order and are left out; repeated ids follow each other.
+    follow all others; repeated ids follow each other.
     """
     def make() -> Callable[[Iterable[tuple]], Iterator[tuple]]:
         held: list[tuple] = []
@@ -136,4 +142,4 @@ def compare(docs: DataFrame) -> DataFrame:
         return rows
 
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return map_texts(beside_next(docs.where("doc_id is not null")), make, schema)
+    return map_texts(beside_next(docs), make, schema)
