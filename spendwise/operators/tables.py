@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Arrival coordinates of a landed row: later fetch wins, then later page,
@@ -121,20 +121,50 @@ def take_snapshot(rollup: DataFrame, record_date: Column) -> DataFrame:
     return rollup.withColumn("record_date", record_date.cast("date"))
 
 
+def in_order(df: DataFrame, order: Sequence[str], keep: dict[str, Column] | None = None) -> DataFrame:
+    """``df`` sorted over all tasks, with each row's task and place in it.
+
+    ``keep`` replaces the columns by others once the rows are sorted. The rows
+    are stored, since sorting them again could cut them into tasks elsewhere.
+    Adds ``_task`` and ``_at`` (from 0).
+    """
+    from spendwise.sinks.store import Store
+
+    at = F.monotonically_increasing_id()
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", at)
+    if keep is not None:
+        ordered = ordered.select(*[c for c in df.columns if c not in order], *[c.alias(n) for n, c in keep.items()], "_at")
+    placed = ordered.withColumn("_task", F.shiftright("_at", 33)).withColumn("_at", F.col("_at").bitwiseAND(2**33 - 1))
+    return Store.fresh(df.sparkSession, "sorted").stage(placed)[0]
+
+
 def number_rows(df: DataFrame, order: Sequence[str], start: DataFrame, column: str = "id") -> DataFrame:
     """Numbers ``df`` consecutively after the value in one-row ``start``.
 
-    Rows are sorted by ``order`` (a distributed range sort) and numbered
-    with ``zipWithIndex``, which counts partition sizes first and never
-    gathers the rows in one task, unlike a window without partitions.
+    Rows are sorted over all tasks and numbered from the count of the tasks
+    before theirs, so no task sees more than its part of them.
     """
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    ordered = df.orderBy(*order)
-    schema = StructType([*ordered.schema.fields, StructField("_idx", LongType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1]))
-    numbered = df.sparkSession.createDataFrame(indexed, schema)
-    base = start.select(F.col(start.columns[0]).alias("_base"))
-    return numbered.join(F.broadcast(base), how="cross").select(
-        *[F.col(c) for c in df.columns], (F.col("_base") + F.col("_idx") + 1).cast("bigint").alias(column)
-    )
+    placed = in_order(df, order)
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select("_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    number = F.col("_before") + F.col("_at") + 1 + start.select(start.columns[0]).scalar()
+    return placed.join(starts, "_task").select(*df.columns, number.cast("bigint").alias(column))
+
+
+def number_in_groups(
+    df: DataFrame, group: str, order: Sequence[str], column: str, keep: dict[str, Column] | None = None
+) -> DataFrame:
+    """Numbers the rows of each value of ``group`` from 0, sorted by ``order``.
+
+    Returns ``group``, ``column`` and the columns of ``keep``, or all others of
+    ``df`` without it. A group may hold any share of the rows: it is spread over
+    tasks, and each part is numbered from the count of those before it.
+    """
+    keep = {c: F.col(c) for c in df.columns if c != group} if keep is None else keep
+    placed = in_order(df, [group, *order], {group: F.col(group), **keep})
+    before = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(group, "_task").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    starts = parts.select(group, "_task", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_before"))
+    number = (F.col("_before") + F.col("_at")).cast("bigint").alias(column)
+    return placed.join(starts, [group, "_task"]).select(group, number, *keep)
