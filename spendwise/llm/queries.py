@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendwise.llm import bpe, fingerprints, jaccard, licenses, packing, quality, secrets, sharding, token_counts, toxicity
+from spendwise.llm import bpe, fingerprints, jaccard, licenses, minhash, packing, quality, search, secrets, sharding, token_counts, toxicity
 from spendwise.llm.documents import read_documents, read_labels
 
 VOCABULARY = "word_bpe_49k.json"
@@ -58,3 +58,13 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return jaccard.link(read_documents(spark, folder))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for each item of the ``benchmark`` table."""
+    return search.search(read_documents(spark, folder), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
+
+
+def group_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their runs of four words."""
+    return minhash.group(read_documents(spark, folder), n=4)
