@@ -109,32 +109,30 @@ def parse_once(df, expr: Column, name: str):
 
 def count(c: Column | str) -> Column:
     """A whole count written as a number, also with zeros behind a point; else NULL."""
-    exact = _col(c).try_cast("decimal(38,6)")
+    c = _col(c)
+    exact = c.try_cast("decimal(38,6)")
     whole = exact.try_cast("bigint")
-    return F.when(whole == exact, whole)
+    return F.coalesce(c.try_cast("bigint"), F.when(whole == exact, whole))
 
 
-def judge_page(pages, rows_complete: Column):
-    """Adds ``reason``: why a landed report page can't be used, or NULL.
+def parse_report_pages(pages, row_type: str, complete):
+    """Adds ``reason``, why a landed report page can't be used, or NULL, and its ``rows``.
 
-    The first that applies: ``http`` (status not 200), ``json`` (no body, or
-    not one JSON document), ``code`` (code not the text "0", or no data),
-    ``field`` (a row lacks something). Text behind the document, single quotes
-    and a numeric code aren't accepted.
+    The first reason that applies: ``http`` (status not 200), ``json`` (no body,
+    or not one JSON document), ``code`` (code not the text "0", or no data),
+    ``field`` (``complete`` isn't true of every row). The body is parsed once,
+    within brackets, so text behind the document makes it invalid; single
+    quotes and a numeric code aren't accepted.
     """
-    document = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    facts = F.transform(F.array(document), lambda v: F.struct(
-        (F.size(F.try_variant_get(v, "$", "array<variant>")) == 1).alias("valid"),
-        (F.schema_of_variant(F.try_variant_get(v, "$[0].code", "variant")) == "STRING").alias("text_code"),
-        F.try_variant_get(v, "$[0].code", "string").alias("code"),
-        F.schema_of_variant(F.try_variant_get(v, "$[0].data", "variant")).alias("data"),
-    ))
-    said = lambda condition: F.coalesce(condition, F.lit(False))
-    judged = pages.select("*", F.explode(facts).alias("_said"))
-    return judged.withColumn(
+    page = f"array<struct<code:variant,data:struct<list:array<{row_type}>>>>"
+    body = F.concat(F.lit("["), "body", F.lit("]"))
+    parsed = parse_once(pages, F.from_json(body, page, {"allowSingleQuotes": "false"}), "_said")
+    said, holds = F.get("_said", 0), lambda condition: F.coalesce(condition, F.lit(False))
+    accepted = (F.schema_of_variant(said["code"]) == "STRING") & (F.try_variant_get(said["code"], "$", "string") == "0") & said["data"].isNotNull()
+    return parsed.withColumn("rows", said["data"]["list"]).withColumn(
         "reason",
         F.when(F.col("http_status") != 200, F.lit("http"))
-        .when(~said(F.col("_said.valid")), F.lit("json"))
-        .when(~said(F.col("_said.text_code") & (F.col("_said.code") == "0") & (F.col("_said.data") != "VOID")), F.lit("code"))
-        .when(~said(rows_complete), F.lit("field")),
+        .when(~holds((F.size("_said") == 1) & said.isNotNull()), F.lit("json"))
+        .when(~holds(accepted), F.lit("code"))
+        .when(~holds(F.forall("rows", complete)), F.lit("field")),
     ).drop("_said")

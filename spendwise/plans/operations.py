@@ -98,7 +98,7 @@ def rule_cycle(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS
     w = Warehouse(spark, tables, as_of)
     store = Store.fresh(spark, "rules")
     store.write(w.t.ops_log, "ops_log")
-    return run_rule_cycle(store, w, w.campaign_stats, as_of)
+    return run_rule_cycle(store, w, w.campaign_stats, as_of).drop("package_name")
 
 
 def action_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -275,10 +275,6 @@ def reassign_advertisers(
     return store.write(catalog.reassign_advertisers(w.t.advertisers, uid, list(advertiser_ids)), "advertisers")
 
 
-def important_placement_names(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(n,) for n in IMPORTANT_PLACEMENT_NAMES], "name string")
-
-
 # ------------------------------------------------------------- planning
 
 

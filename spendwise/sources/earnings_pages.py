@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendwise.functions.columns import count, judge_page, parse_once, yyyymmdd_date
+from spendwise.functions.columns import count, parse_report_pages, yyyymmdd_date
 
 STRING_FIELDS = [
     "app_id",
@@ -49,15 +49,11 @@ FACT_COLUMNS = [
 _ROW_TYPE = "struct<{}>".format(
     ",".join(f"{f}:string" for f in STRING_FIELDS + ["earnings"] + COUNT_FIELDS + RATE_FIELDS)
 )
-_PAGE_TYPE = f"struct<code:string,data:struct<list:array<{_ROW_TYPE}>>,_corrupt:string>"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 _REQUIRED = STRING_FIELDS + ["earnings"] + COUNT_FIELDS + RATE_FIELDS
 
 
 def classify_earnings_pages(pages: DataFrame) -> DataFrame:
     """Adds ``reason`` (NULL when usable) and the parsed ``rows`` array."""
-    parsed = parse_once(pages, F.from_json("body", _PAGE_TYPE, _JSON_OPTIONS), "_j")
-
     def complete(r):
         cond = None
         for f in _REQUIRED:
@@ -69,8 +65,7 @@ def classify_earnings_pages(pages: DataFrame) -> DataFrame:
             cond = c if cond is None else cond & c
         return cond
 
-    rows = parsed.withColumn("rows", F.col("_j.data.list"))
-    return judge_page(rows, F.col("_j._corrupt").isNull() & F.forall("rows", complete)).drop("_j")
+    return parse_report_pages(pages, _ROW_TYPE, complete)
 
 
 def earnings_page_rejects(pages: DataFrame, classified: DataFrame | None = None) -> DataFrame:

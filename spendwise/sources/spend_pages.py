@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendwise.functions.columns import count, judge_page, money, parse_once, ratio, yyyymmdd_date
+from spendwise.functions.columns import count, money, parse_report_pages, ratio, yyyymmdd_date
 
 # Identifier fields of a report row, in the report's order.
 ID_FIELDS = [
@@ -98,8 +98,6 @@ FACT_COLUMNS = IDENTITY_COLUMNS + METRIC_COLUMNS
 _ROW_TYPE = "struct<{}>".format(
     ",".join(f"{f}:string" for f in ID_FIELDS + [api for api, _ in COUNT_FIELDS + MONEY_FIELDS + RATIO_FIELDS])
 )
-_PAGE_TYPE = f"struct<code:string,data:struct<list:array<{_ROW_TYPE}>>,_corrupt:string>"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 _REQUIRED = [f for f in ID_FIELDS if f != "country"] + [
     api for api, _ in COUNT_FIELDS + MONEY_FIELDS + RATIO_FIELDS
 ]
@@ -112,13 +110,8 @@ def classify_spend_pages(pages: DataFrame) -> DataFrame:
     The reason is the first that applies: ``http`` (status not 200),
     ``json`` (NULL or invalid body), ``code`` (code not "0" or no data),
     ``field`` (a row lacks a required field, or a count is not an integer).
-    The body is parsed once; a malformed body lands in the parser's
-    corrupt-record column instead of failing the job.
     """
-    parsed = parse_once(pages, F.from_json("body", _PAGE_TYPE, _JSON_OPTIONS), "_j")
-    rows = parsed.withColumn("rows", F.col("_j.data.list"))
-    complete = F.col("_j._corrupt").isNull() & F.forall("rows", _all_present)
-    return judge_page(rows, complete).drop("_j")
+    return parse_report_pages(pages, _ROW_TYPE, _all_present)
 
 
 def _all_present(r: Column) -> Column:

@@ -69,6 +69,7 @@ def test_due_rules_and_run_marks(spark):
 def test_gate_actions(spark):
     matches = spark.createDataFrame([
         (1, 1, "c1", "a", "p", D(1), D(1), 1, 0.5),
+        (1, 1, "c1", "a", "q", D(1), D(1), 1, 0.5),
         (1, 1, "c2", "a", "p", D(1), D(1), 1, 0.5),
         (2, 2, "c3", "a", "p", D(1), D(1), 1, 0.5),
         (2, 2, "c9", "a", "p", D(1), D(1), 1, 0.5),
@@ -77,8 +78,8 @@ def test_gate_actions(spark):
         [("c1", "OPERATION_STATUS_ENABLE"), ("c2", "OPERATION_STATUS_DISABLE"), ("c3", "OPERATION_STATUS_DISABLE")],
         "campaign_id string, campaign_status string",
     )
-    got = {(r.rule_id, r.campaign_id, r.action) for r in rules.gate_actions(matches, camps).collect()}
-    assert got == {(1, "c1", "OPERATION_DISABLE"), (2, "c3", "OPERATION_ENABLE"), (2, "c9", "OPERATION_ENABLE")}
+    got = {(r.rule_id, r.campaign_id, r.package_name, r.action) for r in rules.gate_actions(matches, camps).collect()}
+    assert got == {(1, "c1", "p", "OPERATION_DISABLE"), (1, "c1", "q", "OPERATION_DISABLE"), (2, "c3", "p", "OPERATION_ENABLE"), (2, "c9", "p", "OPERATION_ENABLE")}
 
 
 def test_budget_window_and_validation(spark):
