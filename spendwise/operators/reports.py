@@ -462,3 +462,58 @@ def snapshot_restatements(snapshots: DataFrame) -> DataFrame:
         (F.col("active") - F.col("_p.active")).alias("d_active"),
     )
     return out.filter((F.col("d_cost") != 0) | (F.col("d_iaa") != 0) | (F.col("d_active") != 0))
+
+
+def revenue_forecast(snapshots: DataFrame, horizon: int = 30) -> DataFrame:
+    """Each stat day's revenue and return at ``horizon`` days of age.
+
+    Growth from one age to the next is that of all cohorts observed at both; it
+    is 1 where none was. A cohort's last revenue is multiplied by the growth of
+    every age it still has to pass.
+    """
+    s = snapshots.where((F.col("country") == "ALL") & (F.col("record_date") >= F.col("stat_date")))
+    cohort = ["package_name", "stat_date"]
+    sums = s.groupBy(*cohort, F.datediff("record_date", "stat_date").alias("age")).agg(F.sum("cost").alias("cost"), F.sum("iaa").alias("iaa"))
+    after = F.lead(F.struct("age", "iaa")).over(Window.partitionBy(*cohort).orderBy("age"))
+    steps = sums.where(F.col("age") <= horizon).withColumn("next", after).where("next.age = age + 1").groupBy("age").agg(
+        F.sum("next.iaa").cast("double").alias("later"), F.sum("iaa").cast("double").alias("sooner"))
+    growth = steps.where("sooner <> 0").agg(F.map_from_entries(F.collect_list(F.struct("age", F.col("later") / F.col("sooner"))))).scalar()
+    last = sums.groupBy(*cohort).agg(F.max("age").alias("age"), F.max_by(F.struct("cost", "iaa"), "age").alias("last"))
+    to_pass = F.when(F.col("age") < horizon, F.sequence("age", F.lit(horizon - 1))).otherwise(F.array().cast("array<int>"))
+    grown = F.aggregate(to_pass, F.col("iaa").cast("double"), lambda total, a: total * F.coalesce(F.get(F.map_values(F.map_filter("growth", lambda k, v: k == a)), 0), F.lit(1.0)))
+    out = last.select(*cohort, "age", F.col("last.cost").cast(MONEY).alias("cost"), F.col("last.iaa").cast(MONEY).alias("iaa"), growth.alias("growth"))
+    out = out.withColumn("forecast_iaa", grown).drop("growth")
+    return out.withColumn("forecast_roas", F.when(F.col("cost") > 0, F.col("forecast_iaa") / F.col("cost").cast("double")).otherwise(F.lit(0.0)))
+
+
+def rule_effect(log: DataFrame, facts: DataFrame, days: int = 7) -> DataFrame:
+    """Each logged rule action with its campaign's figures before and after.
+
+    Every action asks for the ``days`` before and after its own day, and meets
+    the campaign's daily sums by campaign and day.
+    """
+    action = ["task_id", "stat_date", "operation", "campaign_id"]
+    acts = log.where("kind = 'rule_action' and campaign_id is not null").select(*action).distinct()
+    daily = facts.groupBy("campaign_id", F.col("stat_date").alias("day")).agg(F.sum("cost").alias("cost"), F.sum("attribution_income_iaa").alias("iaa"))
+    offsets = F.explode(F.array(*[F.lit(d) for d in range(-days, days + 1) if d])).alias("offset")
+    asked = acts.select("*", offsets).withColumn("day", F.date_add("stat_date", F.col("offset")))
+    met = asked.join(daily, ["campaign_id", "day"], "left")
+    side = lambda c, near: F.coalesce(F.sum(F.when(near, F.col(c))), F.lit(0)).cast(MONEY)
+    before, after = F.col("offset") < 0, F.col("offset") > 0
+    out = met.groupBy(*action).agg(
+        side("cost", before).alias("cost_before"), side("iaa", before).alias("iaa_before"), side("cost", after).alias("cost_after"), side("iaa", after).alias("iaa_after"))
+    roas = lambda when: ratio_or_zero(F.col(f"iaa_{when}"), F.col(f"cost_{when}")).alias(f"roas_{when}")
+    return out.select(*action, "cost_before", "iaa_before", roas("before"), "cost_after", "iaa_after", roas("after"))
+
+
+def owner_report(
+    rows: DataFrame, advertisers: DataFrame, apps: DataFrame, analytics_apps: DataFrame, retention: DataFrame, accounts: DataFrame, earnings_rollup: DataFrame
+) -> DataFrame:
+    """The flagship report for every owner of advertisers, in one pass.
+
+    ``rows`` and ``earnings_rollup`` hold the report's days. An app's earnings
+    are those of all its users, so two owners who promote it see the same.
+    """
+    owned = advertisers.where("owner_uid is not null").select("advertiser_id", "owner_uid")
+    rep = _report(rows.join(owned, "advertiser_id"), apps, analytics_apps, retention, accounts, dims=["owner_uid"])
+    return rep.join(app_earnings_totals(earnings_rollup), "app_id", "left").select("owner_uid", *REPORT_COLUMNS)

@@ -135,7 +135,7 @@ def in_order(df: DataFrame, order: Sequence[str], keep: dict[str, Column] | None
     if keep is not None:
         ordered = ordered.select(*[c for c in df.columns if c not in order], *[c.alias(n) for n, c in keep.items()], "_at")
     placed = ordered.withColumn("_task", F.shiftright("_at", 33)).withColumn("_at", F.col("_at").bitwiseAND(2**33 - 1))
-    return Store.fresh(df.sparkSession, "sorted").stage(placed)[0]
+    return Store.fresh(df.sparkSession, "sorted").stage(placed)
 
 
 def number_rows(df: DataFrame, order: Sequence[str], start: DataFrame, column: str = "id") -> DataFrame:

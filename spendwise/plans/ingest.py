@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwise.operators import catalog, ingest, rollups
+from spendwise.operators import catalog, deliveries, ingest, rollups
+from spendwise.operators.deliveries import DeliveredTable
 from spendwise.operators.tables import insert_missing, number_rows, upsert
 from spendwise.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from spendwise.sinks.store import Store
@@ -27,37 +28,52 @@ SNAPSHOT_COLUMNS = [*SNAPSHOT_KEY[:3], "stat_date", "record_date", *SNAPSHOT_VAL
 RESTATED_DAYS = 90
 
 
-def _touched(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
-    """Stored rows in the partitions (values of ``column``) that ``rows`` touch."""
-    return stored.join(rows.select(column).distinct(), column, "left_semi")
+def _days(rows: DataFrame, column: str) -> list:
+    """The days that rows touch: as many as the calendar has, however many rows."""
+    return [r[0] for r in rows.select(column).distinct().collect()]
+
+
+def _on(column: str, days: list) -> Column:
+    """Whether a row is of one of ``days``, which may hold None for rows without one."""
+    known = F.col(column).isin([d for d in days if d is not None])
+    return known | F.col(column).isNull() if None in days else known
+
+
+def _stored_days(store: Store, name: str) -> list[dt.date | None]:
+    """The days that a stored table has parts for."""
+    return [dt.date.fromisoformat(d) if d[:1].isdigit() else None for d in store.partitions(name)]
+
+
+def _add_rejects(store: Store, rejects: DataFrame, name: str) -> None:
+    """Adds rejected pages to their list, each once."""
+    store.write(store.read_or_empty(name, rejects).unionByName(rejects).dropDuplicates(["page_id"]), name)
 
 
 # ---------------------------------------------------------------- spend
 
 
-def ingest_spend_pages(store: Store, pages: DataFrame) -> DataFrame:
+def merge_spend_pages(store: Store, pages: DataFrame) -> list[dt.date]:
     """Merges spend pages into the store's ``spend_facts`` (by stat day).
 
-    Rejected pages are added to ``spend_page_rejects``. Only the stat days
-    the pages touch are rewritten.
+    Rejected pages are added to ``spend_page_rejects``. Only the stat days the
+    pages touch are rewritten; these are returned.
     """
-    classified, staged = store.stage(sp.classify_spend_pages(pages).drop("body"))
-    rejects = sp.spend_page_rejects(pages, classified)
-    if store.exists("spend_page_rejects"):
-        old = store.read("spend_page_rejects", rejects.schema)
-        rejects = old.unionByName(rejects).dropDuplicates(["page_id"])
-        store.write(rejects, "spend_page_rejects", reads_target=True)
-    else:
-        store.write(rejects, "spend_page_rejects")
-    fresh = ingest.spend_facts(pages, classified)
+    classified = store.stage(sp.classify_spend_pages(pages).drop("body"))
+    _add_rejects(store, sp.spend_page_rejects(pages, classified), "spend_page_rejects")
     if not store.exists("spend_facts"):
-        out = store.write(fresh, "spend_facts", partition_by=["stat_date"])
-    else:
-        stored = store.read("spend_facts", fresh.schema)
-        merged = ingest.merge_spend_facts(_touched(fresh, stored, "stat_date"), pages, classified)
-        out = store.write(merged, "spend_facts", partition_by=["stat_date"], reads_target=True)
-    store.remove_staged(staged)
-    return out
+        store.write(ingest.spend_facts(pages, classified), "spend_facts", partition_by="stat_date")
+        return _stored_days(store, "spend_facts")
+    days = _days(ingest.drop_idle_rows(sp.spend_rows(pages, classified)), "stat_date")
+    if days:
+        stored = store.read("spend_facts").where(_on("stat_date", days))
+        store.write(ingest.merge_spend_facts(stored, pages, classified), "spend_facts", partition_by="stat_date")
+    return days
+
+
+def ingest_spend_pages(store: Store, pages: DataFrame) -> DataFrame:
+    """Merges spend pages into the store and returns its spend facts."""
+    merge_spend_pages(store, pages)
+    return store.read("spend_facts")
 
 
 def file_snapshots(rollup: DataFrame, as_of: dt.date) -> DataFrame:
@@ -76,33 +92,35 @@ def file_snapshots(rollup: DataFrame, as_of: dt.date) -> DataFrame:
     return rollup.withColumn("record_date", record).filter(F.col("record_date").isNotNull())
 
 
-def snapshot_view(store: Store, base: DataFrame) -> DataFrame:
-    """The current snapshot table: the record days this store rewrote, and
-    every other record day as it is in ``base``.
+def overlay(store: Store, name: str, base: DataFrame, by: str) -> DataFrame:
+    """A stored table as it is now: the parts (values of ``by``) that the store
+    rewrote, and every other part as it is in ``base``, which is never copied."""
+    if not store.exists(name):
+        return base
+    return base.where(~F.coalesce(_on(by, _stored_days(store, name)), F.lit(False))).unionByName(store.read(name).select(*base.columns))
 
-    The store holds whole record-day partitions, so a record day is read
-    from exactly one side; untouched days are never copied.
+
+def file_rows(store: Store, name: str, base: DataFrame, rows: DataFrame, key: list[str], values: list[str], by: str) -> DataFrame:
+    """Upserts rows into a stored table kept by ``store`` over ``base``.
+
+    Matching rows take the new values, unmatched ones are added, and only the
+    parts (values of ``by``) that ``rows`` touch are rewritten.
     """
-    cols = SNAPSHOT_COLUMNS
-    if not store.exists("spend_snapshots"):
-        return base.select(*cols)
-    stored = store.read("spend_snapshots").select(*cols)
-    rewritten = stored.select("record_date").distinct()
-    return base.select(*cols).join(rewritten, "record_date", "left_anti").select(*cols).unionByName(stored)
+    rows = store.stage(rows.select(*base.columns))
+    current = overlay(store, name, base, by).where(_on(by, _days(rows, by)))
+    store.write(upsert(current, rows, key, values), name, partition_by=by)
+    return overlay(store, name, base, by)
 
 
-def refresh_snapshots(store: Store, rollup: DataFrame, as_of: dt.date, base: DataFrame) -> DataFrame:
-    """Upserts filed rollup rows into the snapshots kept by ``store`` over ``base``.
+def snapshot_view(store: Store, base: DataFrame) -> DataFrame:
+    """The current snapshots: record days this store rewrote, and the rest of ``base``."""
+    return overlay(store, "spend_snapshots", base.select(*SNAPSHOT_COLUMNS), "record_date")
 
-    Matching rows take the new cost, iaa, active and install count,
-    unmatched rows are added, and only the touched record days are
-    rewritten; earlier record days stay as they were.
-    """
-    filed = file_snapshots(rollup, as_of).select(*SNAPSHOT_COLUMNS)
-    current = snapshot_view(store, base)
-    merged = upsert(_touched(filed, current, "record_date"), filed, SNAPSHOT_KEY, SNAPSHOT_VALUES)
-    store.write(merged, "spend_snapshots", partition_by=["record_date"], reads_target=True)
-    return snapshot_view(store, base)
+
+def refresh_snapshots(store: Store, rollup: DataFrame, as_of: dt.date, base: DataFrame) -> DataFrame:
+    """Files rollup rows into the snapshots kept by ``store`` over ``base``."""
+    base = base.select(*SNAPSHOT_COLUMNS)
+    return file_rows(store, "spend_snapshots", base, file_snapshots(rollup, as_of), SNAPSHOT_KEY, SNAPSHOT_VALUES, "record_date")
 
 
 # ------------------------------------------------------------- earnings
@@ -113,38 +131,21 @@ EARNINGS_DAILY_KEY = ["app_id", "stat_date", "ad_type"]
 def ingest_earnings_pages(store: Store, pages: DataFrame, apps: DataFrame) -> DataFrame:
     """Merges earnings pages into ``earnings_facts`` and ``daily_earnings``,
     adds newly seen apps to ``ad_apps`` and countries to ``countries``."""
-    classified, staged = store.stage(ep.classify_earnings_pages(pages).drop("body"))
-    rejects = ep.earnings_page_rejects(pages, classified)
-    if store.exists("earnings_page_rejects"):
-        rejects = store.read("earnings_page_rejects", rejects.schema).unionByName(rejects).dropDuplicates(["page_id"])
-        store.write(rejects, "earnings_page_rejects", reads_target=True)
-    else:
-        store.write(rejects, "earnings_page_rejects")
-    fresh = ingest.earnings_facts(pages, classified)
+    classified = store.stage(ep.classify_earnings_pages(pages).drop("body"))
+    _add_rejects(store, ep.earnings_page_rejects(pages, classified), "earnings_page_rejects")
     if store.exists("earnings_facts"):
-        stored = store.read("earnings_facts", fresh.schema)
-        merged = ingest.merge_earnings_facts(_touched(fresh, stored, "stat_date"), pages, classified)
-        facts = store.write(merged, "earnings_facts", partition_by=["stat_date"], reads_target=True)
-    else:
-        facts = store.write(fresh, "earnings_facts", partition_by=["stat_date"])
-    touched = facts.join(fresh.select("stat_date").distinct(), "stat_date", "left_semi")
-    daily = rollups.earnings_rollup(touched)
-    if store.exists("daily_earnings"):
-        stored = store.read("daily_earnings", daily.schema)
-        daily = upsert(_touched(daily, stored, "stat_date"), daily, EARNINGS_DAILY_KEY, rollups.EARNINGS_SUMS)
-        store.write(daily, "daily_earnings", partition_by=["stat_date"], reads_target=True)
+        days = _days(ep.earnings_rows(pages, classified), "stat_date")
+        stored = store.read("earnings_facts").where(_on("stat_date", days))
+        facts = store.write(ingest.merge_earnings_facts(stored, pages, classified), "earnings_facts", partition_by="stat_date")
+        touched = facts.where(_on("stat_date", days))
     else:
-        store.write(daily, "daily_earnings", partition_by=["stat_date"])
-    catalog_apps = store.read("ad_apps", apps.schema) if store.exists("ad_apps") else apps
-    new_apps = ingest.discover_apps(pages, catalog_apps, classified)
-    store.write(_add_apps(catalog_apps, new_apps), "ad_apps", reads_target=store.exists("ad_apps"))
+        touched = facts = store.write(ingest.earnings_facts(pages, classified), "earnings_facts", partition_by="stat_date")
+    # The rollup of a day follows from its facts alone, so a touched day is replaced whole.
+    store.write(rollups.earnings_rollup(touched), "daily_earnings", partition_by="stat_date")
+    catalog_apps = store.read("ad_apps") if store.exists("ad_apps") else apps
+    store.write(_add_apps(catalog_apps, ingest.discover_apps(pages, catalog_apps, classified)), "ad_apps")
     countries = store.read("countries") if store.exists("countries") else None
-    new_countries = ingest.discover_countries(pages, countries, classified)
-    if countries is None:
-        store.write(new_countries, "countries")
-    else:
-        store.append(new_countries, "countries", reads_target=True)
-    store.remove_staged(staged)
+    store.append(ingest.discover_countries(pages, countries, classified), "countries")
     return facts
 
 
@@ -210,6 +211,19 @@ def spend_snapshot_refresh(spark: SparkSession, tables: str, as_of: dt.datetime
     return refresh_snapshots(store, rollups.spend_rollup(facts), w.today, w.t.spend_snapshots)
 
 
+PACKAGE_SNAPSHOT_KEY = ["package_name", "country", "stat_date", "record_date"]
+
+
+def package_snapshot_refresh(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Daily job: ingest spend pages, roll them up per package and file the
+    rollup into the stored package snapshots under its observation day."""
+    w = Warehouse(spark, tables, as_of)
+    store = Store.fresh(spark, "package-snapshots")
+    rollup = rollups.package_rollup(ingest_spend_pages(store, w.t.spend_pages))
+    filed = file_snapshots(rollup, w.today)
+    return file_rows(store, "package_snapshots", w.t.package_snapshots, filed, PACKAGE_SNAPSHOT_KEY, ["cost", "iaa", "active"], "record_date")
+
+
 def earnings_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Merge landed earnings pages into the earnings facts (and catalogs)."""
     w = Warehouse(spark, tables)
@@ -239,36 +253,33 @@ def discover_countries(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.discover_countries(Warehouse(spark, tables).t.earnings_pages)
 
 
-def merge_delivery(store: Store, name: str, delivered: DataFrame, key: list[str], replace: list[str]) -> DataFrame:
-    """Upserts a delivery into a stored table, which need not exist yet.
+def merge_delivery(store: Store, table: DeliveredTable, rows: DataFrame) -> DataFrame:
+    """Merges delivered rows into a stored table and returns it as it is shown.
 
-    A key that is stored takes the delivered ``replace`` columns and keeps the
-    others; rows that the delivery doesn't name stay as they are.
+    Tables stored by day are read and rewritten for the days of ``rows`` only.
     """
-    if not store.exists(name):
-        return store.write(delivered, name)
-    return store.write(upsert(store.read(name), delivered, key, replace), name, reads_target=True)
+    stored = store.read(table.name) if store.exists(table.name) else None
+    if stored is not None and table.day:
+        rows = store.stage(rows)
+        stored = stored.where(_on(table.day, _days(rows, table.day)))
+    both = rows if stored is None else stored.unionByName(rows, allowMissingColumns=True)
+    return table.shown(store.write(table.merge(both), table.name, partition_by=table.day))
 
 
 def retention_ingest(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
     """Per-app daily retention table from landed retention and duration pages,
     merged into ``store`` if given. Each page kind replaces only its columns."""
     w = Warehouse(spark, tables)
-    store = store or Store.fresh(spark, "retention")
-    if not store.exists("retention"):
-        return store.write(w.retention, "retention")
-    key = ["appkey", "stat_date"]
-    rates, durations = ingest.retention_parts(w.t.api_pages, w.t.analytics_apps)
-    merged = upsert(store.read("retention"), rates, key, [c for c in rates.columns if c not in key])
-    return store.write(upsert(merged, durations, key, ["duration"]), "retention", reads_target=True)
+    rows = deliveries.retention_rows(w.t.api_pages, w.t.analytics_apps)
+    shown = merge_delivery(store or Store.fresh(spark, "retention"), deliveries.RETENTION, rows)
+    return shown.select("appkey", "stat_date", "install", "duration", *ap.RETENTION_DAYS)
 
 
 def activity_ingest(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
     """Per-app daily activity table from landed activity pages, merged into
     ``store`` if given."""
-    w = Warehouse(spark, tables)
-    store, key = store or Store.fresh(spark, "activity"), ["appkey", "stat_date"]
-    return merge_delivery(store, "daily_activity", w.activity, key, [c for c in w.activity.columns if c not in key])
+    rows = deliveries.activity_rows(Warehouse(spark, tables).t.api_pages)
+    return merge_delivery(store or Store.fresh(spark, "activity"), deliveries.ACTIVITY, rows)
 
 
 def analytics_app_sync(spark: SparkSession, tables: str) -> DataFrame:
@@ -281,34 +292,25 @@ def analytics_app_sync(spark: SparkSession, tables: str) -> DataFrame:
 def campaign_sync(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
     """Campaign table with statuses and budgets from landed campaign pages,
     merged into ``store`` if given."""
-    w = Warehouse(spark, tables)
+    api = Warehouse(spark, tables).t.api_pages
     store = store or Store.fresh(spark, "campaigns")
-    store.write(catalog.skipped_campaign_items(w.t.api_pages), "campaign_page_skips")
-    return merge_delivery(store, "campaigns", w.campaigns, ["campaign_id"], catalog.CAMPAIGN_LATEST)
+    store.write(catalog.skipped_campaign_items(api), "campaign_page_skips")
+    return merge_delivery(store, deliveries.CAMPAIGNS, deliveries.campaign_rows(api)).select(*catalog.CAMPAIGN_COLUMNS)
 
 
 def audience_sync(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
     """Audience package table from landed audience pages, merged into
     ``store`` if given."""
-    w = Warehouse(spark, tables)
-    store = store or Store.fresh(spark, "audiences")
-    return merge_delivery(
-        store, "audiences", catalog.audience_table(w.t.api_pages), ["targeting_id"], catalog.AUDIENCE_COLUMNS
-    )
+    rows = deliveries.audience_rows(Warehouse(spark, tables).t.api_pages)
+    shown = merge_delivery(store or Store.fresh(spark, "audiences"), deliveries.AUDIENCES, rows)
+    return shown.select("targeting_id", "advertiser_id", *catalog.AUDIENCE_COLUMNS)
 
 
 def placement_sync(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
     """Advertisers' placements with their detail documents, merged into
-    ``store`` if given. A stored detail is never replaced, only filled; details
-    are kept, since one can land before its placement is listed."""
-    w = Warehouse(spark, tables)
-    store = store or Store.fresh(spark, "placements")
-    details, listed = ap.placement_details(w.t.api_pages), catalog.placement_table(w.t.api_pages)
-    details = store.read_or_empty("placement_details", details).union(details).distinct()
-    details = store.write(details, "placement_details", reads_target=True)
-    if store.exists("placements"):
-        listed = upsert(store.read("placements"), listed, catalog.PLACEMENT_KEY, ["creative_size_name", "content"])
-    return store.write(catalog.attach_placement_detail(listed, details), "placements", reads_target=True)
+    ``store`` if given. The earliest detail of a placement counts."""
+    rows = deliveries.placement_rows(Warehouse(spark, tables).t.api_pages)
+    return merge_delivery(store or Store.fresh(spark, "placements"), deliveries.PLACEMENTS, rows)
 
 
 def asset_sync(spark: SparkSession, tables: str) -> DataFrame:

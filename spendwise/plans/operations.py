@@ -65,9 +65,9 @@ def run_rule_cycle(store: Store, w: Warehouse, stats: DataFrame, as_of: dt.datet
     """
     log = store.read("ops_log")
     due = rules.due_rules(w.t.pause_rules, log, as_of)
-    acts = store.stage(rules.gate_actions(rules.match_rules(due, stats), w.campaigns))[0]
+    acts = store.stage(rules.gate_actions(rules.match_rules(due, stats), w.campaigns))
     entries = rules.unlogged(rules.record_actions(acts, due, log, as_of.date()), log, as_of)
-    stamped = store.stage(_stamp(entries, log, as_of))[0]
+    stamped = store.stage(_stamp(entries, log, as_of))
     store.append(stamped.filter(F.col("kind") == "rule_action"), "ops_log")
     store.append(stamped.filter(F.col("kind") == "rule_run"), "ops_log")
     return acts

@@ -218,3 +218,25 @@ def export_report(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT
     path = store.path("app_report_csv")
     write_csv(add_kpis(spark, tables, as_of), path)
     return spark.read.option("header", True).csv(path).select(*CSV_HEADER)
+
+
+def revenue_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Each stat day's revenue and return at 30 days of age, from how all days matured."""
+    return reports.revenue_forecast(Warehouse(spark, tables).t.spend_snapshots)
+
+
+def rule_effect(spark: SparkSession, tables: str) -> DataFrame:
+    """Campaigns' figures in the week before and after each logged rule action."""
+    w = Warehouse(spark, tables)
+    return reports.rule_effect(w.t.ops_log, w.spend_facts)
+
+
+def owner_report(
+    spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, start: dt.date = dt.date(2025, 5, 1), end: dt.date = dt.date(2025, 5, 31)
+) -> DataFrame:
+    """Monthly report: the flagship report for every owner, with the month's earnings."""
+    w = Warehouse(spark, tables, as_of)
+    rows = filters.report_filter(filters.current_snapshot(w.t.spend_snapshots, w.today), start=start, end=end)
+    rows = reports.first_day_revenue(rows, w.t.spend_snapshots, countries=["ALL"], start=start, end=end)
+    earned = w.earnings_rollup.where(F.col("stat_date").between(F.lit(start), F.lit(end)))
+    return reports.owner_report(rows, w.t.advertisers, w.t.ad_apps, w.t.analytics_apps, w.retention, w.t.ad_accounts, earned)

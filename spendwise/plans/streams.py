@@ -13,13 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwise.operators import planning, rollups
+from spendwise.operators import deliveries, planning, rollups
 from spendwise.plans.ingest import snapshot_view
 from spendwise.plans.operations import run_rule_cycle
 from spendwise.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from spendwise.sinks.store import Store
 from spendwise.streaming.refresh import (
     await_streams,
+    catalog_batch_handler,
     earnings_batch_handler,
     page_stream,
     run_stream,
@@ -44,7 +45,7 @@ def refresh_from_streams(
     after = None
     if rules:
 
-        def after(days: DataFrame, batch_id: int) -> None:
+        def after(batch_id: int) -> None:
             stats = rollups.campaign_stats(store.read("spend_facts"), w.today)
             # Each batch's cycle has a time of its own, the same if it is replayed.
             run_rule_cycle(store, w, stats, w.as_of + dt.timedelta(seconds=batch_id))
@@ -97,6 +98,23 @@ def stream_rules(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_
     return log.join(w.t.ops_log.select("entry_id"), "entry_id", "left_anti")
 
 
+def land_catalogs(store: Store, w: Warehouse, path: str, max_files: int | None = None) -> None:
+    """Streams landed analytics and catalog pages into ``store``."""
+    stream = page_stream(w.spark, path, "api_pages", max_files)
+    run_stream(stream, catalog_batch_handler(store, w.t.analytics_apps), store.path("_checkpoints/catalogs"))
+
+
+def stream_catalogs(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams analytics and catalog pages into the stored tables; returns each
+    app's daily retention and activity side by side."""
+    w = Warehouse(spark, tables)
+    store = Store.fresh(spark, "stream-catalogs")
+    land_catalogs(store, w, source_path(spark, tables, "api_pages"))
+    shown = [t.shown(store.read(t.name)) for t in (deliveries.RETENTION, deliveries.ACTIVITY)]
+    return shown[0].join(shown[1], ["appkey", "stat_date"], "full").select(
+        "appkey", "stat_date", "install", "duration", "r1", "r7", "r30", "activityUsers", "totalUsers", "launches", "newUsers")
+
+
 def stream_ad_requests(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Polls the ad request table as a stream and plans every pending ad once."""
     w = Warehouse(spark, tables, as_of)

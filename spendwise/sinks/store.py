@@ -1,31 +1,32 @@
-"""Parquet table store for the tables the jobs maintain.
-
-A store is a folder of Parquet tables (``<root>/<name>``). Writes are
-whole-table overwrites or, for partitioned tables, dynamic partition
-overwrites that rewrite only the partitions present in the written rows.
-
-A merge reads the table it rewrites, so the merged rows are first written
-to a staging table inside the store (which lives in the shared folder named
-by ``spark.checkpoint.dir``) and the final write reads that staged copy: the
-write no longer reads its own target, and a lost executor recomputes from
-the staged files rather than from a half-rewritten table. Staging folders
-are removed once the final write has succeeded.
+"""Parquet tables that jobs maintain, in versions that readers see whole.
+
+A table is a folder ``<root>/<name>`` of version folders and one small file,
+``current.json``, that names the folders its rows are in. A write adds a new
+version and then switches the file, so a reader sees the table before the
+write or after it, and a write that fails halfway changes nothing. A merge may
+read the table that it replaces, since it never writes over it. Of partitioned
+tables only the partitions that are written anew move to the new version.
+
+Versions and staged copies that a store no longer needs stay until
+:meth:`Store.clean`, because data frames read earlier may still use them.
 """
 
 from __future__ import annotations
 
+import json
+import tempfile
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    In local mode, where no folder is configured, a private folder under
-    the system temporary directory is set; on a cluster the setting is
-    required, since executors must share it.
+    In local mode, where none may be configured, a new folder on this machine
+    is set; on a cluster the setting is required, since executors must share it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -35,21 +36,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        import tempfile
-
         configured = tempfile.mkdtemp(prefix="spendwise-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 class Store:
-    """A folder of Parquet tables maintained by the jobs."""
+    """A folder of versioned Parquet tables maintained by the jobs."""
 
     def __init__(self, spark: SparkSession, root: str):
         from spendwise.session import configure
 
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
+        self._unused: list[str] = []
+        self._staged: list[str] = []
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Store":
@@ -60,19 +62,52 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _files(self, path: str):
+        """The file system of a path, and the path as its object."""
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
+
+    def _current(self, name: str) -> dict | None:
+        """The table's schema and the folders of its rows; None without a table."""
+        fs, p = self._files(f"{self.path(name)}/current.json")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _switch(self, name: str, current: dict) -> None:
+        """Makes ``current`` what readers of the table see from now on."""
+        jvm, path = self.spark._jvm, f"{self.path(name)}/current.json"
+        fs, new = self._files(f"{path}.{uuid.uuid4().hex}")
+        stream = fs.create(new, True)
+        stream.write(bytearray(json.dumps(current).encode()))
+        stream.close()
+        replace = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        replace[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), self.spark._jsc.hadoopConfiguration())
+        context.rename(new, self._files(path)[1], replace)
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")) or (
-            fs.exists(p) and len(fs.listStatus(p)) > 0
-        )
-
-    def read(self, name: str, schema=None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return self._current(name) is not None
+
+    def partitions(self, name: str) -> list[str]:
+        """Values of the partition column that the table has rows for."""
+        current = self._current(name) or {"folders": []}
+        return [f.rpartition("=")[2] for f in current["folders"] if f.count("=") == 2]
+
+    def read(self, name: str) -> DataFrame:
+        """The stored rows as they are now, also if the table is replaced later."""
+        current = self._current(name)
+        if current is None:
+            raise FileNotFoundError(f"no table {name} in {self.root}")
+        schema = StructType.fromJson(current["schema"])
+        if not current["folders"]:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path(name))
+        return reader.parquet(*[f"{self.path(name)}/{f}" for f in current["folders"]]).select(*schema.names)
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The stored table, or an empty frame with ``like``'s schema."""
@@ -80,55 +115,47 @@ class Store:
             return self.read(name).select(*like.columns)
         return self.spark.createDataFrame([], like.schema)
 
-    def write(
-        self,
-        df: DataFrame,
-        name: str,
-        *,
-        partition_by: Sequence[str] = (),
-        reads_target: bool = False,
-    ) -> DataFrame:
-        """Writes ``df`` as table ``name`` and returns the stored table.
+    def write(self, df: DataFrame, name: str, *, partition_by: str | None = None, append: bool = False) -> DataFrame:
+        """Writes ``df`` as the new version of a table and returns the stored table.
 
         With ``partition_by`` only the partitions present in ``df`` are
-        replaced. ``reads_target`` marks a merge whose plan reads the
-        table it replaces; its lineage is cut first.
+        replaced; with ``append`` nothing is.
         """
-        staged = None
-        if reads_target:
-            df, staged = self.stage(df)
-        writer = df.write.mode("overwrite")
+        before = self._current(name) or {"folders": []}
+        version = f"version={uuid.uuid4().hex}"
+        target = f"{self.path(name)}/{version}"
         if partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        if staged is not None:
-            self._remove(staged)
-        return self.read(name, df.schema).select(*df.columns)
-
-    def stage(self, df: DataFrame) -> tuple[DataFrame, str]:
-        """Materialises ``df`` under the store; returns the staged frame and path."""
+            # Rows of a day come together, so each day has few files.
+            df.hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by).parquet(target)
+            fs, p = self._files(target)
+            new = [f"{version}/{x.getPath().getName()}" for x in fs.listStatus(p) if x.isDirectory()]
+        else:
+            df.write.parquet(target)
+            new = [version]
+        written = {f.partition("/")[2] for f in new}
+        kept = [f for f in before["folders"] if append or partition_by and f.partition("/")[2] not in written]
+        self._unused += [f"{self.path(name)}/{f}" for f in before["folders"] if f not in kept and f.partition("/")[0] in self._written]
+        self._switch(name, {"schema": df.schema.jsonValue(), "folders": kept + new})
+        self._written.add(version)
+        return self.read(name)
+
+    def append(self, df: DataFrame, name: str) -> DataFrame:
+        """Adds rows to table ``name`` and returns the stored table."""
+        return self.write(df, name, append=True)
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """``df`` as a stored copy, so that what reads it doesn't repeat the work before it."""
         path = self.path(f"_staging/{uuid.uuid4().hex}")
         df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path), path
-
-    def remove_staged(self, path: str) -> None:
-        """Deletes a staged copy once nothing reads it any more."""
-        self._remove(path)
-
-    def _remove(self, path: str) -> None:
-        """Deletes a staging folder this store created in this run."""
-        if "/_staging/" not in path:
-            raise ValueError(f"refusing to delete {path}")
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(p, True)
-
-    def append(self, df: DataFrame, name: str, *, reads_target: bool = False) -> DataFrame:
-        """Appends rows to table ``name`` and returns the stored table."""
-        staged = None
-        if reads_target:
-            df, staged = self.stage(df)
-        df.write.mode("append").parquet(self.path(name))
-        if staged is not None:
-            self._remove(staged)
-        return self.read(name, df.schema).select(*df.columns)
+        self._staged.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clean(self) -> None:
+        """Removes staged copies and replaced versions that this store object wrote.
+
+        Call it when no data frame read before is needed any more.
+        """
+        for path in self._staged + self._unused:
+            fs, p = self._files(path)
+            fs.delete(p, True)
+        self._staged, self._unused = [], []

@@ -38,6 +38,13 @@ SCHEMAS: dict[str, str] = {
         f"advertiser_id string, package_name string, country string, stat_date date, "
         f"record_date date, cost {MONEY}, iaa {MONEY}, active bigint, install_count bigint"
     ),
+    # Stored daily spend rollup per package, filed like the one above.
+    "package_snapshots": (
+        f"package_name string, country string, stat_date date, record_date date, "
+        f"cost {MONEY}, iaa {MONEY}, active bigint"
+    ),
+    # Running totals of the day, filed every half hour.
+    "intraday_spend": f"advertiser_id string, package_name string, time timestamp_ntz, cost {MONEY}, iaa {MONEY}",
     "ad_apps": (
         "id bigint, app_id string, app_name string, client_id string, "
         "package_name string, icon string, budget_plan string, "

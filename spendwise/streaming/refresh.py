@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwise.operators import rollups
+from spendwise.operators import deliveries, rollups
 from spendwise.operators.tables import upsert
 from spendwise.plans.ingest import (
     SNAPSHOT_COLUMNS,
@@ -26,7 +26,8 @@ from spendwise.plans.ingest import (
     SNAPSHOT_VALUES,
     file_snapshots,
     ingest_earnings_pages,
-    ingest_spend_pages,
+    merge_delivery,
+    merge_spend_pages,
     snapshot_view,
 )
 from spendwise.sinks.store import Store
@@ -39,7 +40,8 @@ def source_path(spark: SparkSession, root: str, name: str) -> str:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return path + "*" if fs.isFile(p) else path
+    # A stream reads folders; a lone file is found by a pattern that only its name fits.
+    return path[:-1] + "[" + path[-1] + "]" if fs.isFile(p) else path
 
 
 def page_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -49,7 +51,7 @@ def page_stream(spark: SparkSession, path: str, name: str, max_files: int | None
     return reader.parquet(path)
 
 
-def refresh_touched_snapshots(store: Store, base: DataFrame, days: DataFrame, as_of: dt.date) -> None:
+def refresh_touched_snapshots(store: Store, base: DataFrame, days: list[dt.date], as_of: dt.date) -> None:
     """Rebuilds the snapshot rows of the touched stat ``days``.
 
     For every record day those stat days are filed under, the stored rows of
@@ -57,38 +59,36 @@ def refresh_touched_snapshots(store: Store, base: DataFrame, days: DataFrame, as
     run's starting snapshot (``base``) upserted with the current rollup of
     the full facts. Only those record-day partitions are rewritten.
     """
-    targets = file_snapshots(days.select("stat_date").distinct(), as_of)
-    if targets.isEmpty():
+    days = [d for d in days if d is not None]
+    if not days:
         return
-    facts = store.read("spend_facts").join(targets.select("stat_date"), "stat_date", "left_semi")
+    facts = store.read("spend_facts").where(F.col("stat_date").isin(days))
     filed = file_snapshots(rollups.spend_rollup(facts), as_of).select(*SNAPSHOT_COLUMNS)
-    records = targets.select("record_date").distinct()
-    current = snapshot_view(store, base).join(records, "record_date", "left_semi")
-    keep = current.join(targets, ["stat_date", "record_date"], "left_anti")
-    redo = base.select(*SNAPSHOT_COLUMNS).join(targets, ["stat_date", "record_date"], "left_semi")
+    # A stat day is filed under one record day: today's under today, others under yesterday.
+    record = F.when(F.col("stat_date") == F.lit(as_of), F.lit(as_of)).otherwise(F.lit(as_of - dt.timedelta(days=1)))
+    redone = F.col("stat_date").isin(days) & (F.col("record_date") == record)
+    records = {as_of if d == as_of else as_of - dt.timedelta(days=1) for d in days}
+    keep = snapshot_view(store, base).where(F.col("record_date").isin(records) & ~redone)
+    redo = base.select(*SNAPSHOT_COLUMNS).where(redone)
     merged = keep.unionByName(upsert(redo, filed, SNAPSHOT_KEY, SNAPSHOT_VALUES))
-    store.write(merged, "spend_snapshots", partition_by=["record_date"], reads_target=True)
+    store.write(merged, "spend_snapshots", partition_by="record_date")
 
 
 def spend_batch_handler(
     store: Store,
     base: DataFrame,
     as_of: dt.date,
-    after: Callable[[DataFrame, int], None] | None = None,
+    after: Callable[[int], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler: merge pages, then refresh the touched days."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        from spendwise.operators.ingest import drop_idle_rows
-        from spendwise.sources.spend_pages import spend_rows
-
         pages = batch.persist()
         try:
-            days = store.stage(drop_idle_rows(spend_rows(pages)).select("stat_date").distinct())[0]
-            ingest_spend_pages(store, pages)
+            days = merge_spend_pages(store, pages)
             refresh_touched_snapshots(store, base, days, as_of)
             if after is not None:
-                after(days, batch_id)
+                after(batch_id)
         finally:
             pages.unpersist()
 
@@ -106,6 +106,24 @@ def earnings_batch_handler(store: Store, apps: DataFrame) -> Callable[[DataFrame
     return handle
 
 
+def catalog_batch_handler(store: Store, analytics_apps: DataFrame) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler: merge analytics and catalog pages into their tables."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        pages = batch.persist()
+        try:
+            merge_delivery(store, deliveries.RETENTION, deliveries.retention_rows(pages, analytics_apps))
+            merge_delivery(store, deliveries.ACTIVITY, deliveries.activity_rows(pages))
+            merge_delivery(store, deliveries.CAMPAIGNS, deliveries.campaign_rows(pages))
+            merge_delivery(store, deliveries.AUDIENCES, deliveries.audience_rows(pages))
+            merge_delivery(store, deliveries.PLACEMENTS, deliveries.placement_rows(pages))
+            store.clean()
+        finally:
+            pages.unpersist()
+
+    return handle
+
+
 def start_stream(stream: DataFrame, handler, checkpoint: str):
     """Starts a stream over everything landed so far; it stops by itself."""
     return (

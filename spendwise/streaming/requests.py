@@ -36,7 +36,7 @@ def plan_next(store: Store, apps: DataFrame, today: dt.date, limit: int = planni
     handled = _handled(store)
     open_ads = queue if handled is None else queue.join(handled, "id", "left_anti")
     picked = planning.pending_requests(open_ads, limit)
-    ads = store.stage(open_ads.join(F.broadcast(picked), "request_id", "left_semi"))[0]
+    ads = store.stage(open_ads.join(F.broadcast(picked), "request_id", "left_semi"))
     n = ads.count()
     if n == 0:
         return 0
@@ -55,7 +55,7 @@ def ad_request_handler(store: Store, apps: DataFrame, today: dt.date) -> Callabl
         rows = batch.dropDuplicates(["id"])
         if store.exists("ad_request_queue"):
             queued = store.read("ad_request_queue").select("id")
-            store.append(rows.join(queued, "id", "left_anti"), "ad_request_queue", reads_target=True)
+            store.append(rows.join(queued, "id", "left_anti"), "ad_request_queue")
         else:
             store.write(rows, "ad_request_queue")
         plan_next(store, apps, today)

@@ -52,6 +52,12 @@ def odd():
     return os.path.join(data_dir(), "odd")
 
 
+@pytest.fixture(scope="session")
+def data():
+    """The folder of a scale's tables."""
+    return lambda scale: os.path.join(data_dir(), scale)
+
+
 def rows_of(df, cols=None):
     """Sorted list of tuples, for order-insensitive comparison."""
     cols = cols or df.columns

@@ -7,7 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
+from spendwise.operators.deliveries import ACTIVITY, AUDIENCES, CAMPAIGNS, PLACEMENTS, RETENTION
 from spendwise.plans import ingest
+from spendwise.plans.streams import land_catalogs
+from spendwise.plans.warehouse import Warehouse
 from spendwise.sinks.store import Store
 
 JOBS = {
@@ -42,3 +45,22 @@ def test_deliveries_in_turn_equal_one_merge(spark, deliveries, name):
     before = job(spark, first, store=store).count()
     got = rows_of(job(spark, second, store=store))
     assert got == rows_of(job(spark, source)) and len(got) >= before > 0
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_an_older_delivery_that_comes_late_changes_nothing_newer(spark, deliveries, name):
+    source, (first, second) = deliveries
+    job, store = JOBS[name], Store.fresh(spark, "late")
+    job(spark, second, store=store)
+    assert rows_of(job(spark, first, store=store)) == rows_of(job(spark, source))
+
+
+def test_streamed_pages_in_reverse_order_across_a_restart(spark, deliveries, tmp_path):
+    source, (first, second) = deliveries
+    w, store, landed = Warehouse(spark, source), Store.fresh(spark, "stream-test"), f"{tmp_path}/api_pages"
+    for folder in (second, first, first):
+        spark.read.parquet(f"{folder}/api_pages.parquet").coalesce(1).write.mode("append").parquet(landed)
+        land_catalogs(store, w, landed, max_files=1)
+    for job, table in zip(JOBS.values(), (RETENTION, ACTIVITY, CAMPAIGNS, AUDIENCES, PLACEMENTS)):
+        want = job(spark, source)
+        assert rows_of(table.shown(store.read(table.name)).select(want.columns)) == rows_of(want)
