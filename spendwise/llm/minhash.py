@@ -6,9 +6,10 @@ equally many places, so signatures vary less than with independent hashes, and
 once all places are taken later ranks need no look. Bands of places are the
 keys by which similar sets meet.
 
-Sets that meet are compared in full, but not in all pairs: each is first
-compared with one other of its keys, and then only sets that nothing links yet,
-until no such pair is left. What links is grouped by union-find.
+Sets that meet are compared in full, but not in all pairs. Each is first
+compared with one other, which links most copies. What a group's largest part
+doesn't hold by then is compared with the whole group, in blocks if it is large.
+Links are grouped by union-find.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ from spendwise.llm.jaccard import mixed, shingles, signed
 # Places of a signature (a power of two), and of a band. Two sets that share 80 in
 # 100 of their union have no band in common in 5 of 100 million cases.
 PLACES, BAND = 128, 4
-# Unlinked pairs for each set from which sets are compared with one other first.
-PAIRS = 4
+# Elements of the sets that a block holds.
+BLOCK = 1_000_000
 
 
 def signatures(sets: list[np.ndarray], places: int = PLACES) -> np.ndarray:
@@ -58,15 +60,37 @@ def bands(signature: np.ndarray, size: int = BAND) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets share ``percent`` in 100 of their union.
+def linked(nodes: np.ndarray, parts: np.ndarray, asks: np.ndarray, main: int, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets, enough to connect all that are.
 
-    ``pairs`` has the elements of ``a``, too.
+    Each set that ``asks`` is compared with all others, unless links lead from it
+    to the part ``main`` by then. ``parts`` tells which sets are connected already.
     """
-    other = sets.select(F.col("node").alias("b"), F.col("elements").alias("others"))
+    sizes = np.array([len(s) for s in sets])
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    marked, parts, links = np.zeros(codes.max() + 1, np.int64), parts.copy(), []
+    for i in np.flatnonzero(asks):
+        if parts[i] == main:
+            continue
+        own = codes[starts[i] : starts[i] + sizes[i]]
+        marked[own] = 1
+        common = np.add.reduceat(marked[codes], starts)
+        marked[own] = 0
+        similar = np.flatnonzero((100 * common >= percent * (sizes + sizes[i] - common)) & (parts != parts[i]))
+        for part, j in zip(*np.unique(parts[similar], return_index=True)):
+            links.append((int(nodes[i]), int(nodes[similar[j]])))
+            low, high = (part, parts[i]) if part == main else (parts[i], part)
+            parts[parts == high] = low
+    return links
+
+
+def alike(sets: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between sets and their ``first`` where these are similar."""
+    other = others.select(F.col("node").alias("first"), F.col("elements").alias("others"))
     both = F.size(F.array_intersect("elements", "others"))
     union = F.size("elements") + F.size("others") - both
-    return pairs.join(other, "b").where(100 * both >= percent * union).select("a", "b")
+    return sets.join(other, "first").where(100 * both >= percent * union).select(F.col("node").alias("a"), F.col("first").alias("b"))
 
 
 def group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -120,32 +144,30 @@ def group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     texts = docs.join(wanted, "doc_id").select("node", "first", "text")
     sets = staged(map_texts(texts, make_sets, "node long, first long, elements array<long>"), folder, "sets")
     centres = sets.join(firsts.select(F.col("first").alias("node")).distinct(), "node", "left_semi")
-    links = staged(alike(sets.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"), "elements"), centres, percent), folder, "links-0")
-
-    number, stuck, done = 0, False, False
-    while not done:
-        number += 1
-        roots = components(links, f"{folder}/roots-{number}")
-        placed = members.select("key", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        # Only keys whose sets aren't all linked yet are left.
-        held = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("m"))
-        apart = held.groupBy("key").agg(F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("squares")).where("squares < m * m")
-        apart = staged(apart, folder, f"apart-{number}")
-        pairs = apart.agg(F.coalesce(F.sum((F.col("m") * F.col("m") - F.col("squares")) / 2), F.lit(0))).first()[0]
-        # All pairs are tried where few are left, or where sets are so unlike that another round links nothing.
-        done = stuck or pairs <= PAIRS * nodes.count()
-        left = placed.join(apart.select("key"), "key")
-        if done:
-            other = left.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-            near = (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")) & (F.col("root") < F.col("root_b"))
-            tries = left.join(other, "key").where(near).select(F.col("node").alias("a"), "b").distinct()
-        else:
-            # One set of each key, another one each time, is compared with those it isn't linked to.
-            chosen = left.groupBy("key").agg(F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(number))).alias("c"))
-            tries = left.join(chosen, "key").where("root <> c.root").groupBy(F.col("node").alias("a")).agg(F.min("c.node").alias("b"))
-        new = staged(alike(tries.join(sets.select(F.col("node").alias("a"), "elements"), "a"), sets, percent), folder, f"links-{number}")
-        stuck = not done and new.isEmpty()
-        links = links.union(new)
+    links = staged(alike(sets.where("node <> first"), centres, percent), folder, "links")
+
+    # Sets that meet directly or by others, and how they are linked so far.
+    meet = components(members.select(F.col("node").alias("a"), F.col("least").alias("b")), f"{folder}/meet").withColumnRenamed("root", "meet")
+    placed = meet.join(nodes.select("node", "n"), "node").join(components(links, f"{folder}/first"), "node", "left")
+    placed = staged(placed.withColumn("part", F.coalesce("root", "node")).drop("root"), folder, "placed")
+    parts = placed.groupBy("meet", "part").agg(F.count(F.lit(1)).alias("m"), F.sum("n").alias("weight"))
+    main = F.max_by(F.struct("part", "m", "weight"), F.struct("m", "part"))
+    open_groups = parts.groupBy("meet").agg(main.alias("main"), F.sum("m").alias("m"), F.sum("weight").alias("weight")).where("m > main.m and m > 2")
+    blocks = lambda weight: F.floor(weight / BLOCK).cast("int")
+    open_groups = open_groups.select("meet", F.col("main.part").alias("main"), blocks(F.col("weight") - F.col("main.weight")).alias("rows"), blocks(F.col("weight")).alias("columns"))
+    # A block of sets that ask is a row, a block of all sets a column, and a task has one of either.
+    at = lambda last, salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.col(last) + 1).cast("int")
+    dealt = placed.join(open_groups, "meet").withColumn("row", F.when(F.col("part") != F.col("main"), at("rows", 1))).withColumn("column", at("columns", 2))
+    answers = F.transform(F.sequence(F.lit(0), "rows"), lambda r: F.struct(r.alias("r"), F.col("column").alias("c")))
+    asks = F.transform(F.sequence(F.lit(0), "columns"), lambda c: F.struct(F.col("row").alias("r"), c.alias("c")))
+    dealt = dealt.select("node", "meet", "part", "main", "row", F.explode(F.when(F.col("row").isNull(), answers).otherwise(F.array_union(answers, asks))).alias("cell"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        found = linked(*(group[c].to_numpy() for c in ("node", "part")), (group["row"] == group["r"]).to_numpy(), group["main"].iloc[0], list(group["elements"]), percent)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    cells = dealt.select("node", "meet", "part", "main", "row", "cell.r", "cell.c").join(sets.select("node", "elements"), "node")
+    links = links.union(cells.groupBy("meet", "r", "c").applyInPandas(compare, "a long, b long"))
     roots = components(links, f"{folder}/roots")
     named = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

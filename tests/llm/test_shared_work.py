@@ -133,9 +133,9 @@ def test_signatures_estimate_likeness_with_less_variance_than_chance():
         assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 1.05 * math.sqrt(0.8 * 0.2 / minhash.PLACES)
 
 
-@pytest.mark.parametrize(("n", "pairs"), [(4, 4), (4, 0), (5, 4)])
-def test_groups_equal_brute_force(spark, monkeypatch, n, pairs):
-    monkeypatch.setattr(minhash, "PAIRS", pairs)
+@pytest.mark.parametrize(("n", "block"), [(4, 1_000_000), (5, 200)])
+def test_groups_equal_brute_force(spark, monkeypatch, n, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)
     rng = random.Random(n)
     texts = [None, "", "one two", "one two", "One Two", "É one", "é one"]
     for size in (8, 19, 60, 300):
