@@ -27,8 +27,8 @@ from spendwise.llm.documents import map_texts
 
 # Characters per leaf of the tree; longer words are split.
 LEAF = 512
-# Runs, and words, that a Python worker remembers; a full memory is emptied.
-REMEMBERED = 300_000
+# Words that a Python worker remembers, and bytes of text whose runs a task does; a full memory is emptied.
+REMEMBERED, TEXT = 50_000, 2_000_000
 # A lower-case word, perhaps with marks behind it. Vocabularies that lower the
 # case and split letters from marks encode the two apart.
 WORD = re.compile(r"([a-zß-öø-ÿ]+)([.,]*)")
@@ -73,7 +73,6 @@ class Encoder:
         self.bytes = byte_letters()
         self._words: dict[str, list[int]] = {}
         self.tokens = [self.whole.id_to_token(i) for i in range(self.whole.get_vocab_size())]
-        self.memories: dict[str, dict] = {}
 
     @property
     def inner(self) -> Tokenizer:
@@ -152,22 +151,24 @@ class Memory(dict):
     """Remembers what ``of`` gives for a run of text; emptied when full."""
 
     def __init__(self, of: Callable[[str], object]):
-        self.of = of
+        self.of, self.held = of, 0
 
     def __missing__(self, run: str) -> object:
-        if len(self) > REMEMBERED:
+        self.held += len(run)
+        if self.held > TEXT:
             self.clear()
+            self.held = len(run)
         self[run] = value = self.of(run)
         return value
 
 
-def run_reader(coder: Encoder, use: str, of: Callable[[str], object]) -> Callable[[str], Iterator]:
+def run_reader(coder: Encoder, of: Callable[[str], object]) -> Callable[[str], Iterator]:
     """A function that gives ``of(run)`` for each run of a text between blanks.
 
-    What ``of`` gave is remembered under the name ``use`` for later tasks of
-    the same worker, too. Two blanks in a row have an empty run between them.
+    What ``of`` gave is remembered as long as the function lives, which is one
+    task. Two blanks in a row have an empty run between them.
     """
-    known = coder.memories.setdefault(use, Memory(of)).__getitem__
+    known = Memory(of).__getitem__
 
     def runs(text: str) -> Iterator:
         if coder.apart and not CAREFUL.search(text):
@@ -197,7 +198,7 @@ def encode_decode(docs: DataFrame, vocabulary_json: str) -> DataFrame:
         def decoded(ids: list[int]) -> str:
             return " ".join(map(name, ids))
 
-        runs = run_reader(coder, "encode_decode", both)
+        runs = run_reader(coder, both)
 
         def digest(parts: Iterable[str]) -> str:
             return hashlib.sha256(" ".join(parts).encode()).hexdigest()

@@ -64,6 +64,9 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[Iterable[tuple]], Iter
                 if out:
                     columns = [pa.array(v, type=f.type) for v, f in zip(zip(*out), arrow)]
                     yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+        # The worker lives on: what this task held goes back before the next one starts.
+        del fn
+        pa.default_memory_pool().release_unused()
 
     importable(df.sparkSession)
     return df.mapInArrow(run, schema)

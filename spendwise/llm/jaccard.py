@@ -33,10 +33,25 @@ from spendwise.llm.documents import importable, map_texts, scratch, staged
 # Elements whose lists one task scans, and one element in so many that tells rare ones.
 BLOCK = 2_000_000
 SAMPLE = 4
-# Word hashes that a worker remembers.
-REMEMBERED = 500_000
+# Word hashes that are remembered, in bytes of their words.
+REMEMBERED = 4_000_000
 
-_words: dict[bytes, int] = {}
+
+class WordHashes(dict):
+    """64-bit hashes of words; starts anew beyond ``REMEMBERED`` bytes of them."""
+
+    held = 0
+
+    def __missing__(self, word: bytes) -> int:
+        self.held += len(word)
+        if self.held > REMEMBERED:
+            self.clear()
+            self.held = len(word)
+        self[word] = value = int.from_bytes(blake2b(word, digest_size=8).digest())
+        return value
+
+
+_words = WordHashes()
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -52,10 +67,6 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    if len(_words) > REMEMBERED:
-        _words.clear()
-    for w in set(words).difference(_words):
-        _words[w] = int.from_bytes(blake2b(w, digest_size=8).digest())
     hashes = np.array([_words[w] for w in words], np.uint64)
     n = min(n, len(words))
     grams = np.full(len(words) - n + 1, n, np.uint64)

@@ -48,7 +48,7 @@ def token_pieces(docs: DataFrame, vocabulary_json: str, size: int = 2048, end: i
             ids = coder.ids(run)
             return struct.pack(f"<{len(ids)}I", *ids)
 
-        runs = run_reader(coder, "token_pieces", packed)
+        runs = run_reader(coder, packed)
         last = struct.pack("<I", end)
 
         def rows(batch: Iterable[tuple]) -> Iterator[tuple]:
@@ -95,22 +95,27 @@ def fillings(counts: Counter[int], room: int, top: int, waste: int) -> Iterator[
         if not any(n and x <= room for x, n in counts.items()):
             yield ()
     for x in lengths:
-        counts[x] -= 1
-        for rest in fillings(counts, room - x, x, waste):
-            if rest is None:
-                yield None
-                continue
-            spare = room - x - sum(rest)
-            if not any(counts[y] for y in range(x + 1, x + spare + 1)):
-                yield (x, *rest)
-        counts[x] += 1
-        yield None
-
-
-def pack_lengths(counts: Counter[int], size: int, steps: int = STEPS) -> Packing:
+        # Equal lengths go in at once, so calls nest by different lengths only.
+        for each in range(min(counts[x], room // x), 0, -1):
+            left = room - each * x
+            counts[x] -= each
+            for rest in fillings(counts, left, x - 1, waste) if left else [()]:
+                if rest is None:
+                    yield None
+                    continue
+                spare = left - sum(rest)
+                if not any(counts[y] for y in range(x + 1, x + spare + 1)):
+                    yield (x,) * each + rest
+            counts[x] += each
+            yield None
+
+
+def pack_lengths(counts: Counter[int], size: int, steps: float = STEPS) -> tuple[Packing, bool]:
     """Packs counted lengths into as few sequences of ``size`` as it can find.
 
-    Stops at the lower bound, which no packing can beat, or after ``steps``.
+    Stops at the lower bound, which no packing can beat, when all packings are
+    ruled out, or after ``steps``; infinitely many always end in a proof. Returns
+    the packing and whether fewer sequences are proved impossible.
     """
     best = best_fit(counts, size)
     total = sum(x * n for x, n in counts.items())
@@ -118,12 +123,12 @@ def pack_lengths(counts: Counter[int], size: int, steps: int = STEPS) -> Packing
     while steps and (used := sum(n for _, n in best)) > least:
         found, steps = complete(counts, size, (used - 1) * size - total, steps)
         if found is None:
-            break
+            return best, steps > 0
         best = found
-    return best
+    return best, sum(n for _, n in best) == least
 
 
-def complete(counts: Counter[int], size: int, waste: int, steps: int) -> tuple[Packing | None, int]:
+def complete(counts: Counter[int], size: int, waste: int, steps: float) -> tuple[Packing | None, float]:
     """Depth-first search for a packing that leaves at most ``waste`` unused."""
     left = Counter({x: n for x, n in counts.items() if n})
     trail: list[tuple[Iterator, tuple[int, ...], int, int]] = []
@@ -162,18 +167,22 @@ def complete(counts: Counter[int], size: int, waste: int, steps: int) -> tuple[P
             left.update({x: k * n for x, k in Counter(held).items()})
 
 
-def pack(docs: DataFrame, vocabulary_json: str, size: int = 2048, end: int = 0) -> DataFrame:
+def pack(docs: DataFrame, vocabulary_json: str, size: int = 2048, end: int = 0, steps: float = STEPS) -> DataFrame:
     """Packs every document into sequences of at most ``size`` tokens.
 
     Returns a row for each piece: ``doc_id, piece, start, length, ids_crc32,
-    sequence_id, offset``. Offsets have no gaps within a sequence. An empty
-    table gives an empty result, and repeated rows are packed each.
+    sequence_id, offset`` and ``fewest``, whether fewer sequences are proved
+    impossible. Offsets have no gaps within a sequence. Texts of more than
+    ``size`` tokens are cut into pieces, an empty table gives an empty result,
+    and repeated rows are packed each. ``steps`` bounds the search; see
+    :func:`pack_lengths`.
     """
     spark = docs.sparkSession
     pieces = staged(token_pieces(docs, vocabulary_json, size, end), scratch(spark), "pieces")
     counts = Counter({r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()})
     runs, used, sequence = [], Counter(), 0
-    for held, n in pack_lengths(counts, size):
+    packing, fewest = pack_lengths(counts, size, steps)
+    for held, n in packing:
         offset = 0
         for length, each in Counter(held).items():
             runs.append((length, used[length], sequence, offset, each))
@@ -187,5 +196,5 @@ def pack(docs: DataFrame, vocabulary_json: str, size: int = 2048, end: int = 0)
     return placed.select(
         "doc_id", "piece", "start", "length", "ids_crc32",
         (F.col("place.sequence") + F.floor(at / each)).alias("sequence_id"),
-        (F.col("place.offset") + at % each * F.col("length")).alias("offset"),
+        (F.col("place.offset") + at % each * F.col("length")).alias("offset"), F.lit(fewest).alias("fewest"),
     )

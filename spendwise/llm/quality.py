@@ -9,7 +9,7 @@ distances of documents labelled good.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,11 +58,11 @@ def repeated_words(words: Column, window: int = 8) -> Column:
     return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
 
 
-def measures(docs: DataFrame) -> DataFrame:
+def measures(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Counts of every whole text: words, symbols, repeated lines and words, histograms."""
     text = F.coalesce("text", F.lit(""))
     words = docs.select(
-        "doc_id", F.col("lang").cast("string").alias("lang"), text.alias("text"),
+        "doc_id", *keep, F.col("lang").cast("string").alias("lang"), text.alias("text"),
         F.array_remove(F.split(text, SPACE), "").alias("words"), F.array_remove(F.split(F.lower(text), SPACE), "").alias("lower"),
     )
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
@@ -70,7 +70,7 @@ def measures(docs: DataFrame) -> DataFrame:
     counts = [F.length(F.regexp_replace("text", pattern, "")) for pattern in OUTSIDE.values()]
     common = [F.size("lower") - F.size(F.array_remove("lower", word)) for word in COMMON]
     return words.select(
-        "doc_id", "lang", F.size("words").cast("long").alias("n_words"), word_chars.cast("long").alias("word_chars"),
+        "doc_id", *keep, "lang", F.size("words").cast("long").alias("n_words"), word_chars.cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
@@ -106,7 +106,7 @@ def limits(near: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_lang, overall
 
 
-def judge(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Judges every document by its measures and its distance from its language.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good documents; without
@@ -115,10 +115,11 @@ def judge(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     under 20 words fail, and so do texts of which more than 30 in 100 words
     stand in repeated windows. A language's reference is the mean of its other
     long documents; documents without a language are compared with the mean of
-    all. A null text has no words and fails; repeated rows keep their rows.
+    all. A null text has no words and fails; repeated rows keep their rows. The
+    columns of ``keep`` are returned, too.
     """
     folder = scratch(docs.sparkSession)
-    rows = measures(docs).withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
+    rows = measures(docs, [*keep]).withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     rows = staged(rows, folder, "measures")
     rows = rows.withColumn("p", shares("classes", "n_chars")).withColumn("q", shares("common", "n_words"))
     mean = lambda name, n: F.array(*[F.avg(F.col(name)[i]) for i in range(n)]).alias(f"{name}_mean")
@@ -133,7 +134,7 @@ def judge(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
         .withColumn("words_distance", F.when(F.col("n_words") >= LEAST_WORDS, distance(F.col("q"), F.coalesce("q_mean", "q_all"))))
     )
     near = near.select(
-        "doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "chars_distance", "words_distance",
+        "doc_id", *keep, "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "chars_distance", "words_distance",
     )
     far_chars, far_words = F.lit(FAR_CHARS), F.lit(FAR_WORDS)
     if labels is not None:
@@ -144,5 +145,5 @@ def judge(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     far = F.coalesce(F.col("chars_distance") >= far_chars, F.lit(False)) | F.coalesce(F.col("words_distance") >= far_words, F.lit(False))
     return near.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~far).alias("kept"), "chars_distance", "words_distance",
+        (~F.col("base_failed") & ~far).alias("kept"), "chars_distance", "words_distance", *keep,
     )

@@ -44,7 +44,7 @@ def count_tokens(docs: DataFrame, vocabulary_json: str, limit: int = 2048) -> Da
             words = filter(None, m.groups()) if m else (w for w, _ in split.pre_tokenize_str(normal.normalize_str(run)))
             return sum(1 if w in single else len(merge(w)) for w in words)
 
-        runs = run_reader(coder, "count_tokens", count)
+        runs = run_reader(coder, count)
 
         def rows(batch: Iterable[tuple]) -> Iterator[tuple]:
             for doc_id, n_bytes, text in batch:
