@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
@@ -81,25 +82,26 @@ def best_fit(counts: Counter[int], size: int) -> Packing:
     return [(held, n) for r in rooms.values() for held, n in r.items()]
 
 
-def fillings(counts: Counter[int], room: int, top: int, waste: int) -> Iterator[tuple[int, ...]]:
+def fillings(counts: Counter[int], lengths: list[int], room: int, top: int, waste: int) -> Iterator[tuple[int, ...]]:
     """Undominated ways to fill ``room`` with lengths up to ``top``, tightest first.
 
-    A filling is dominated if a length left would still fit, or could take the
-    place of a shorter one: packing that instead is never worse. ``None`` marks
-    a step without a filling, so that a caller can stop a long search.
+    ``lengths`` has all that occur, in order. A filling is dominated if a length
+    left would still fit, or could take the place of a shorter one: packing that
+    instead is never worse. ``None`` marks a step without a filling, so that a
+    caller can stop a long search.
     """
     if room <= top and counts[room]:
         yield (room,)
-    lengths = sorted((x for x, n in counts.items() if n and x < room and x <= top), reverse=True)
-    if not lengths and waste >= room:
-        if not any(n and x <= room for x, n in counts.items()):
-            yield ()
-    for x in lengths:
+    shortest = next((x for x in lengths if counts[x]), room + 1)
+    if shortest > room and waste >= room:
+        yield ()
+    for at in range(bisect_right(lengths, min(top, room - 1)) - 1, -1, -1):
+        x = lengths[at]
         # Equal lengths go in at once, so calls nest by different lengths only.
         for each in range(min(counts[x], room // x), 0, -1):
             left = room - each * x
             counts[x] -= each
-            for rest in fillings(counts, left, x - 1, waste) if left else [()]:
+            for rest in fillings(counts, lengths, left, x - 1, waste) if left else [()]:
                 if rest is None:
                     yield None
                     continue
@@ -140,7 +142,7 @@ def complete(counts: Counter[int], size: int, waste: int, steps: float) -> tuple
             longest = max(left)
             rest = left.copy()
             rest[longest] -= 1
-            options = fillings(rest, size - longest, longest, waste)
+            options = fillings(rest, sorted(rest), size - longest, longest, waste)
         for filling in options:
             steps -= 1
             if steps <= 0:
