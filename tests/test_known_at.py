@@ -43,7 +43,7 @@ def test_intraday_points(spark, data, scale):
     assert {(r.advertiser_id, r.package_name, r.time): (r.cost, r.iaa) for r in rows} == want and len(rows) == len(want)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_replayed_cycles(spark, data, scale):
     folder = data(scale)
     known = {a["advertiser_id"] for a in helpers.table(folder, "advertisers")}
@@ -75,7 +75,7 @@ def test_replayed_cycles(spark, data, scale):
     w, store = Warehouse(spark, folder), Store.fresh(spark, "replay-test")
     before = store.write(w.t.ops_log, "ops_log").count()
     got = [tuple(r) for r in intraday.replay_day(store, w).collect()]
-    assert set(got) == want and len(got) == len(want)
+    assert set(got) == want and len(got) == len(want) > 0
     logged = store.read("ops_log").count()
     assert logged > before
     intraday.replay_day(store, w)
