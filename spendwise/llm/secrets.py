@@ -164,11 +164,14 @@ def likeliest(word: str, models: list[Model]) -> float:
 
 
 def random_words(text: str, models: Models, taken: list[Span]) -> list[Span]:
-    """Words outside ``taken`` that the models take for random."""
-    found = []
+    """Words outside ``taken``, which is sorted, that the models take for random."""
+    found, at, reach = [], 0, 0
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if all(end <= a or b <= start for a, b, _ in taken):
+        # Both lists are walked once: of the spans that start before the word ends, how far does one reach?
+        while at < len(taken) and taken[at][0] < end:
+            reach, at = max(reach, taken[at][1]), at + 1
+        if reach <= start:
             if likeliest(m[0], models[0]) - likeliest(m[0], models[1]) >= RANDOM * (end - start - 1):
                 found.append((start, end, "random"))
     return found
