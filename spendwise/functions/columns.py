@@ -116,7 +116,8 @@ def count(c: Column | str) -> Column:
 
 
 def parse_report_pages(pages, row_type: str, complete):
-    """Adds ``reason``, why a landed report page can't be used, or NULL, and its ``rows``.
+    """Adds ``reason``, why a landed report page can't be used, or NULL, its ``rows``
+    and ``total_pages``, how many pages the report says it has (NULL unless a whole number).
 
     The first reason that applies: ``http`` (status not 200), ``json`` (no body,
     or not one JSON document), ``code`` (code not the text "0", or no data),
@@ -124,12 +125,14 @@ def parse_report_pages(pages, row_type: str, complete):
     within brackets, so text behind the document makes it invalid; single
     quotes and a numeric code aren't accepted.
     """
-    page = f"array<struct<code:variant,data:struct<list:array<{row_type}>>>>"
+    page = f"array<struct<code:variant,data:struct<list:array<{row_type}>,page_info:variant>>>"
     body = F.concat(F.lit("["), "body", F.lit("]"))
     parsed = parse_once(pages, F.from_json(body, page, {"allowSingleQuotes": "false"}), "_said")
     said, holds = F.get("_said", 0), lambda condition: F.coalesce(condition, F.lit(False))
     accepted = (F.schema_of_variant(said["code"]) == "STRING") & (F.try_variant_get(said["code"], "$", "string") == "0") & said["data"].isNotNull()
-    return parsed.withColumn("rows", said["data"]["list"]).withColumn(
+    total = F.try_variant_get(said["data"]["page_info"], "$.total_page", "variant")
+    pages_told = F.when(F.schema_of_variant(total) != "STRING", count(F.try_variant_get(total, "$", "string")))
+    return parsed.withColumns({"rows": said["data"]["list"], "total_pages": pages_told}).withColumn(
         "reason",
         F.when(F.col("http_status") != 200, F.lit("http"))
         .when(~holds((F.size("_said") == 1) & said.isNotNull()), F.lit("json"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwise.functions.columns import ratio_or_zero
@@ -23,6 +23,37 @@ def current_snapshot(snapshots: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def selects(
+    *,
+    packages: Sequence[str] | None = None,
+    advertisers: Sequence[str] | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    countries: Sequence[str] | None = None,
+    group_by_country: bool = False,
+    any_country: bool = False,
+) -> Column:
+    """Whether report filters select a row, as described at :func:`report_filter`.
+
+    ``any_country`` leaves the country alone, for tables that have none.
+    """
+    held = F.lit(True)
+    if packages is not None:
+        held &= F.col("package_name").isin(*packages) if packages else F.lit(False)
+    if advertisers:
+        held &= F.col("advertiser_id").isin(*advertisers)
+    if start is not None:
+        held &= F.col("stat_date") >= F.lit(start)
+    if end is not None:
+        held &= F.col("stat_date") <= F.lit(end)
+    picked = [c for c in (countries or []) if c != "ALL"]
+    if any_country:
+        return held
+    if picked:
+        return held & F.col("country").isin(*picked)
+    return held & (F.col("country") != "ALL" if group_by_country else F.col("country") == "ALL")
+
+
 def report_filter(
     rows: DataFrame,
     apps: DataFrame | None = None,
@@ -44,27 +75,17 @@ def report_filter(
     selects those detail rows (exact, case-sensitive); no list, or 'ALL',
     selects the 'ALL' rows, or every detail row with ``group_by_country``.
     """
-    df = rows
-    if packages is not None:
-        df = df.filter(F.col("package_name").isin(*packages) if packages else F.lit(False))
-    if advertisers:
-        df = df.filter(F.col("advertiser_id").isin(*advertisers))
+    df = rows.filter(
+        selects(
+            packages=packages, advertisers=advertisers, start=start, end=end,
+            countries=countries, group_by_country=group_by_country,
+        )
+    )
     if accounts:
         if apps is None:
             raise ValueError("an account filter needs the apps table")
         bound = apps.filter(F.col("client_id").isin(*accounts)).select("package_name").distinct()
         df = df.join(bound, "package_name", "left_semi")
-    if start is not None:
-        df = df.filter(F.col("stat_date") >= F.lit(start))
-    if end is not None:
-        df = df.filter(F.col("stat_date") <= F.lit(end))
-    picked = [c for c in (countries or []) if c != "ALL"]
-    if picked:
-        df = df.filter(F.col("country").isin(*picked))
-    elif group_by_country:
-        df = df.filter(F.col("country") != "ALL")
-    else:
-        df = df.filter(F.col("country") == "ALL")
     return df
 
 

@@ -52,7 +52,7 @@ def _round_half_up_ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, F.floor((num * 2 + den) / (den * 2)).cast("bigint"))
 
 
-def _report(
+def summarize(
     rows: DataFrame,
     apps: DataFrame,
     analytics_apps: DataFrame,
@@ -61,7 +61,12 @@ def _report(
     *,
     dims: Sequence[str] = (),
     by_day: bool = False,
+    keep: Column | None = None,
 ) -> DataFrame:
+    """Spend rows per package and app, ``dims`` and, ``by_day``, day and appkey.
+
+    ``keep`` chooses joined rows: it may use ``client_id``, the app's account.
+    """
     spend = rows.groupBy("package_name", "stat_date", *dims).agg(
         F.sum("cost").alias("cost"),
         F.sum("active").alias("active"),
@@ -81,6 +86,8 @@ def _report(
         .join(r, ["appkey", "stat_date"], "left")
         .join(acc, "client_id", "left")
     )
+    if keep is not None:
+        j = j.where(keep)
     group = ["package_name", "app_id", "app_name", "remark", *dims]
     if by_day:
         group = ["stat_date", "appkey", *group]
@@ -146,7 +153,7 @@ def app_report(
     joined durations rounded half up, r1 the mean of joined r1. Earnings
     are the app's total 'ALL' earnings, ignoring every spend filter.
     """
-    rep = _report(rows, apps, analytics_apps, retention, accounts)
+    rep = summarize(rows, apps, analytics_apps, retention, accounts)
     return rep.join(app_earnings_totals(earnings_rollup), "app_id", "left").select(*REPORT_COLUMNS)
 
 
@@ -159,7 +166,7 @@ def app_report_by_country(
     earnings_rollup: DataFrame,
 ) -> DataFrame:
     """The flagship report per country; app earnings repeat on each country row."""
-    rep = _report(rows, apps, analytics_apps, retention, accounts, dims=["country"])
+    rep = summarize(rows, apps, analytics_apps, retention, accounts, dims=["country"])
     rep = rep.withColumn("app_name", F.concat(F.col("app_name"), F.lit("-"), F.col("country")))
     return rep.join(app_earnings_totals(earnings_rollup), "app_id", "left").select(
         *REPORT_COLUMNS, "country"
@@ -177,7 +184,7 @@ def daily_app_report(
 ) -> DataFrame:
     """The flagship report per day and analytics appkey, with that day's
     earnings, requests, impressions, clicks, active and new users."""
-    rep = _report(rows, apps, analytics_apps, retention, accounts, by_day=True)
+    rep = summarize(rows, apps, analytics_apps, retention, accounts, by_day=True)
     e = earnings_rollup.filter(F.col("ad_type") == "ALL").select(
         "app_id",
         "stat_date",
@@ -515,5 +522,5 @@ def owner_report(
     are those of all its users, so two owners who promote it see the same.
     """
     owned = advertisers.where("owner_uid is not null").select("advertiser_id", "owner_uid")
-    rep = _report(rows.join(owned, "advertiser_id"), apps, analytics_apps, retention, accounts, dims=["owner_uid"])
+    rep = summarize(rows.join(owned, "advertiser_id"), apps, analytics_apps, retention, accounts, dims=["owner_uid"])
     return rep.join(app_earnings_totals(earnings_rollup), "app_id", "left").select("owner_uid", *REPORT_COLUMNS)

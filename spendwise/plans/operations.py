@@ -12,13 +12,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwise.operators import catalog, gaps, planning, rollups, rules
+from spendwise.operators import budgets, catalog, gaps, planning, rollups, rules
 from spendwise.operators.tables import delete_by_key as _delete_by_key
 from spendwise.operators.tables import number_rows
 from spendwise.operators.tables import update_by_key as _update_by_key
 from spendwise.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from spendwise.sinks.store import Store
 from spendwise.sources import api_pages as ap
+from spendwise.sources.earnings_pages import classify_earnings_pages
+from spendwise.sources.spend_pages import classify_spend_pages
 
 FLAGSHIP_PACKAGE = "com.lumenforge.tilecrush"
 
@@ -128,6 +130,15 @@ def budget_window(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT
     return rules.budget_window(Warehouse(spark, tables).t.ad_apps, as_of)
 
 
+def budget_increases(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Decides today's budget increases and writes the changes to send as table ``budget_changes``."""
+    w = Warehouse(spark, tables, as_of)
+    store = Store.fresh(spark, "budgets")
+    decided = store.write(budgets.budget_increases(w.campaign_stats, w.t.ad_apps, w.campaigns, as_of), "budget_increases")
+    store.write(budgets.budget_changes(decided), "budget_changes")
+    return decided
+
+
 def update_by_key(spark: SparkSession, tables: str, edits: tuple = ((1, False), (2, True), (999, False))) -> DataFrame:
     """Switch rules on or off by id; unknown ids are ignored."""
     w = Warehouse(spark, tables)
@@ -320,3 +331,9 @@ def skipped_campaign_items(spark: SparkSession, tables: str) -> DataFrame:
     """Per landed campaign page, how many malformed items were skipped."""
     api = Warehouse(spark, tables).t.api_pages
     return catalog.skipped_campaign_items(api)
+
+
+def report_refetch_list(spark: SparkSession, tables: str) -> DataFrame:
+    """Spend and earnings report pages that failed or never arrived."""
+    w = Warehouse(spark, tables)
+    return gaps.report_pages_owed(classify_spend_pages(w.t.spend_pages), classify_earnings_pages(w.t.earnings_pages))

@@ -2,7 +2,8 @@
 returns the report as a lazy DataFrame.
 
 The report parameters of each job are keyword arguments with the defaults
-a daily run uses (run time ``DEFAULT_AS_OF``, no filters).
+a daily run uses (run time ``DEFAULT_AS_OF``, no filters). Jobs of the flagship
+report take a user's filters as ``request``.
 """
 
 from __future__ import annotations
@@ -12,15 +13,37 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwise.operators import filters, reports
+from spendwise.operators import filters, ingest, reports, statements
+from spendwise.operators.report_requests import ReportRequest, answer_requests
 from spendwise.plans.warehouse import DEFAULT_AS_OF, Warehouse
 
 FLAGSHIP_PACKAGE = "com.lumenforge.tilecrush"
 
 
-def _current_all_rows(w: Warehouse) -> DataFrame:
-    rows = filters.report_filter(filters.current_snapshot(w.t.spend_snapshots, w.today))
-    return reports.first_day_revenue(rows, w.t.spend_snapshots, countries=["ALL"])
+EVERYTHING = ReportRequest()
+# A morning's requests: the month by country, an account's month, one package, and
+# three advertisers in two countries.
+REQUESTS = (
+    ReportRequest(start=dt.date(2025, 5, 1), end=dt.date(2025, 5, 31), by_country=True),
+    ReportRequest(start=dt.date(2025, 5, 1), end=dt.date(2025, 5, 31), accounts=["501000000"], advertisers=[]),
+    ReportRequest(packages=[FLAGSHIP_PACKAGE], countries=["ALL"]),
+    ReportRequest(
+        start=dt.date(2025, 4, 1), end=dt.date(2025, 5, 15), advertisers=["730010", "7300100", "7300101"], countries=["US", "BR"]
+    ),
+)
+
+
+def _selected(w: Warehouse, request: ReportRequest) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The spend rows, apps and earnings that a request covers."""
+    rows = filters.current_snapshot(w.t.spend_snapshots, w.today).where(request.spend())
+    apps = request.of_accounts(w.t.ad_apps)
+    if request.accounts:
+        rows = rows.join(apps.select("package_name"), "package_name", "left_semi")
+    picked = [c for c in request.countries or [] if c != "ALL"]
+    rows = reports.first_day_revenue(
+        rows, w.t.spend_snapshots, countries=picked or (None if request.by_country else ["ALL"]), start=request.start, end=request.end
+    )
+    return rows, apps, w.earnings_rollup.where(request.days())
 
 
 def current_snapshot(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -52,55 +75,63 @@ def report_filter(
     )
 
 
-def app_report(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def app_report(
+    spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, request: ReportRequest = EVERYTHING
+) -> DataFrame:
     """Flagship report: per package and app, spend, revenue, session length,
     day-1 retention and total ad earnings."""
     w = Warehouse(spark, tables, as_of)
-    return reports.app_report(
-        _current_all_rows(w),
-        w.t.ad_apps,
-        w.t.analytics_apps,
-        w.retention,
-        w.t.ad_accounts,
-        w.earnings_rollup,
-    )
+    rows, apps, earned = _selected(w, request)
+    return reports.app_report(rows, apps, w.t.analytics_apps, w.retention, w.t.ad_accounts, earned)
 
 
-def add_kpis(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def add_kpis(
+    spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, request: ReportRequest = EVERYTHING
+) -> DataFrame:
     """The flagship report with cpi, roas and first-day roas."""
-    return filters.add_kpis(app_report(spark, tables, as_of))
+    return filters.add_kpis(app_report(spark, tables, as_of, request))
 
 
-def app_report_by_country(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def app_report_by_country(
+    spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, request: ReportRequest = ReportRequest(by_country=True)
+) -> DataFrame:
     """The flagship report split by country."""
     w = Warehouse(spark, tables, as_of)
-    rows = filters.report_filter(
-        filters.current_snapshot(w.t.spend_snapshots, w.today), group_by_country=True
-    )
-    rows = reports.first_day_revenue(rows, w.t.spend_snapshots)
-    return reports.app_report_by_country(
-        rows, w.t.ad_apps, w.t.analytics_apps, w.retention, w.t.ad_accounts, w.earnings_rollup
-    )
+    rows, apps, earned = _selected(w, request)
+    return reports.app_report_by_country(rows, apps, w.t.analytics_apps, w.retention, w.t.ad_accounts, earned)
+
+
+def report_requests(
+    spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, requests: tuple[ReportRequest, ...] = REQUESTS
+) -> DataFrame:
+    """The flagship report under each user's filters, in one pass."""
+    w = Warehouse(spark, tables, as_of)
+    rows = reports.first_day_revenue(filters.current_snapshot(w.t.spend_snapshots, w.today), w.t.spend_snapshots)
+    return answer_requests(rows, requests, w.t.ad_apps, w.t.analytics_apps, w.retention, w.t.ad_accounts, w.earnings_rollup)
+
+
+def monthly_statement(spark: SparkSession, tables: str) -> DataFrame:
+    """Spend, earnings and profit of each monetization account and month."""
+    w = Warehouse(spark, tables)
+    new_apps = ingest.discover_apps(w.t.earnings_pages, w.t.ad_apps)
+    return statements.monthly_statement(w.t.spend_snapshots, w.earnings_rollup, w.t.ad_apps, new_apps, w.t.ad_accounts)
 
 
-def daily_app_report(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def daily_app_report(
+    spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, request: ReportRequest = EVERYTHING
+) -> DataFrame:
     """The flagship report per day and analytics app with that day's
     monetization and activity figures."""
     w = Warehouse(spark, tables, as_of)
-    return reports.daily_app_report(
-        _current_all_rows(w),
-        w.t.ad_apps,
-        w.t.analytics_apps,
-        w.retention,
-        w.t.ad_accounts,
-        w.earnings_rollup,
-        w.activity,
-    )
+    rows, apps, earned = _selected(w, request)
+    return reports.daily_app_report(rows, apps, w.t.analytics_apps, w.retention, w.t.ad_accounts, earned, w.activity)
 
 
-def report_count(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def report_count(
+    spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, request: ReportRequest = EVERYTHING
+) -> DataFrame:
     """Number of flagship report rows, for paging."""
-    return reports.report_count(app_report(spark, tables, as_of))
+    return reports.report_count(app_report(spark, tables, as_of, request))
 
 
 def report_count_compat(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -110,10 +141,12 @@ def report_count_compat(spark: SparkSession, tables: str, as_of: dt.datetime = D
     return reports.report_count(rows)
 
 
-def report_totals(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def report_totals(
+    spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, request: ReportRequest = EVERYTHING
+) -> DataFrame:
     """One-row grand totals of the flagship report."""
     w = Warehouse(spark, tables, as_of)
-    return reports.report_totals(_current_all_rows(w), w.t.ad_apps, w.earnings_rollup)
+    return reports.report_totals(*_selected(w, request))
 
 
 def app_report_page(
@@ -124,9 +157,10 @@ def app_report_page(
     order: str = "descending",
     page: int = 0,
     size: int = 20,
+    request: ReportRequest = EVERYTHING,
 ) -> DataFrame:
     """One sorted page of the flagship report with 1-based ranks."""
-    rep = app_report(spark, tables, as_of)
+    rep = app_report(spark, tables, as_of, request)
     return reports.sort_page(rep, order_by=order_by, order=order, page=page, size=size)
 
 
@@ -207,7 +241,9 @@ def snapshot_restatements(spark: SparkSession, tables: str) -> DataFrame:
     return reports.snapshot_restatements(w.t.spend_snapshots)
 
 
-def export_report(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def export_report(
+    spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, request: ReportRequest = EVERYTHING
+) -> DataFrame:
     """Writes the flagship report with KPIs as CSV into a fresh store and
     returns the file read back."""
     from spendwise.sinks.export import CSV_HEADER
@@ -216,7 +252,7 @@ def export_report(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT
 
     store = Store.fresh(spark, "export")
     path = store.path("app_report_csv")
-    write_csv(add_kpis(spark, tables, as_of), path)
+    write_csv(add_kpis(spark, tables, as_of, request), path)
     return spark.read.option("header", True).csv(path).select(*CSV_HEADER)
 
 
