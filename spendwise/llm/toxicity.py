@@ -3,8 +3,9 @@
 Beside a weight for each term the machine learns a short vector, whose
 products weigh pairs of terms, so an insult beside a group's name can count
 for more than both apart. Terms are words and, for inflected languages,
-their first letters, hashed to a fixed space; those that tell toxic labels
-from others best become features.
+their first letters, hashed to a fixed space. Features are the terms that
+tell toxic labels from others best and the most common ones, which may
+matter only beside another term.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from spendwise.llm.documents import held_out
 
-# Hashed terms, and how many of them the machine sees.
+# Hashed terms, how many telling ones the machine sees, and how many common ones.
 SPACE = 2**20
 FEATURES = 1024
+COMMON = 500
 # The least log-likelihood ratio by which a term tells toxic documents from others.
 DIFFER = 15.0
 # First letters that count as a term of their own.
@@ -51,12 +53,12 @@ class ToxicityModel:
         return scored.select("_doc.*", vector_to_array("_probability")[1].alias("toxicity"))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, features: int = FEATURES) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, features: int = FEATURES, common: int = COMMON) -> ToxicityModel:
     """Fits a machine to the labelled documents that aren't held out.
 
     ``labels`` has ``doc_id`` and ``toxic``; null labels and ids are left out.
-    At most ``sample`` documents are used. With one kind of label only,
-    or no term that tells them apart, all scores are 0.
+    At most ``sample`` documents are used, and of their terms the ``features`` most telling
+    and the ``common`` most frequent. With one kind of label only, or no terms, all scores are 0.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("double").alias("_label"))
     known = known.where(~held_out(F.col("doc_id"))).dropDuplicates(["doc_id"])
@@ -71,11 +73,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, features: int
     both, share = toxic + clean, n[1.0] / (n[0.0] + n[1.0])
     part = lambda count, expected: F.when(count > 0, 2 * count * F.log(count / expected)).otherwise(0.0)
     differ = part(toxic, both * share) + part(clean, both * (1 - share))
-    best = (
-        rows.select(F.explode("_terms").alias("term"), "_label").groupBy("term").agg(differ.alias("differ"))
-        .where(F.col("differ") >= DIFFER).orderBy(F.desc("differ"), "term").limit(features)
+    counted = (
+        rows.select(F.explode("_terms").alias("term"), "_label").groupBy("term")
+        .agg(differ.alias("differ"), F.count(F.lit(1)).alias("n")).persist()
     )
-    vocabulary = [r["term"] for r in best.collect()]
+    telling = counted.where(F.col("differ") >= DIFFER).orderBy(F.desc("differ"), "term").limit(features)
+    frequent = counted.orderBy(F.desc("n"), "term").limit(common)
+    vocabulary = list(dict.fromkeys(r["term"] for terms in (telling, frequent) for r in terms.collect()))
+    counted.unpersist()
     if not vocabulary:
         rows.unpersist()
         return ToxicityModel(None)
