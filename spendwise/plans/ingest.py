@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from spendwise.operators import catalog, deliveries, ingest, rollups
 from spendwise.operators.deliveries import DeliveredTable
+from spendwise.operators.snapshot_repair import (
+    PACKAGE_SNAPSHOT_KEY, PACKAGE_SNAPSHOT_VALUES, package_snapshot_faults, repaired_package_snapshots,
+)
 from spendwise.operators.tables import insert_missing, number_rows, upsert
 from spendwise.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from spendwise.sinks.store import Store
@@ -211,9 +214,6 @@ def spend_snapshot_refresh(spark: SparkSession, tables: str, as_of: dt.datetime
     return refresh_snapshots(store, rollups.spend_rollup(facts), w.today, w.t.spend_snapshots)
 
 
-PACKAGE_SNAPSHOT_KEY = ["package_name", "country", "stat_date", "record_date"]
-
-
 def package_snapshot_refresh(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Daily job: ingest spend pages, roll them up per package and file the
     rollup into the stored package snapshots under its observation day."""
@@ -221,7 +221,32 @@ def package_snapshot_refresh(spark: SparkSession, tables: str, as_of: dt.datetim
     store = Store.fresh(spark, "package-snapshots")
     rollup = rollups.package_rollup(ingest_spend_pages(store, w.t.spend_pages))
     filed = file_snapshots(rollup, w.today)
-    return file_rows(store, "package_snapshots", w.t.package_snapshots, filed, PACKAGE_SNAPSHOT_KEY, ["cost", "iaa", "active"], "record_date")
+    return file_rows(store, "package_snapshots", w.t.package_snapshots, filed, PACKAGE_SNAPSHOT_KEY, PACKAGE_SNAPSHOT_VALUES, "record_date")
+
+
+def restore_package_snapshots(store: Store, snapshots: DataFrame, base: DataFrame) -> DataFrame:
+    """Repairs the package snapshots kept by ``store`` over ``base``; returns what was wrong.
+
+    Every record day from the first to the last stored one is checked against
+    the advertisers' ``snapshots``, also days that the refresh missed. Only
+    record days with a fault are rewritten.
+    """
+    stored = overlay(store, "package_snapshots", base, "record_date")
+    first, last = stored.agg(F.min("record_date"), F.max("record_date")).first()
+    covered = snapshots.where(F.col("record_date").between(F.lit(first), F.lit(last)))
+    faults = store.stage(package_snapshot_faults(covered, stored))
+    days = _days(faults, "record_date")
+    if days:
+        right = repaired_package_snapshots(stored.where(_on("record_date", days)), faults)
+        store.write(right, "package_snapshots", partition_by="record_date", parts=days)
+    return faults
+
+
+def repair_package_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    """Job: restore package snapshots that are missing or disagree with the
+    advertisers' snapshots, and list them."""
+    t = Warehouse(spark, tables).t
+    return restore_package_snapshots(Store.fresh(spark, "package-repair"), t.spend_snapshots, t.package_snapshots)
 
 
 def earnings_ingest(spark: SparkSession, tables: str) -> DataFrame:

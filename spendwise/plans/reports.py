@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwise.operators import filters, ingest, reports, statements
+from spendwise.operators.install_value import install_value as estimate
 from spendwise.operators.report_requests import ReportRequest, answer_requests
 from spendwise.plans.warehouse import DEFAULT_AS_OF, Warehouse
 
@@ -261,6 +262,13 @@ def revenue_forecast(spark: SparkSession, tables: str) -> DataFrame:
     return reports.revenue_forecast(Warehouse(spark, tables).t.spend_snapshots)
 
 
+def install_value(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What a new install of each package earns in its first month, beside its cost."""
+    w = Warehouse(spark, tables, as_of)
+    current = filters.current_snapshot(w.t.spend_snapshots, w.today)
+    return estimate(w.t.analytics_apps, w.t.ad_apps, w.retention, w.activity, w.earnings_rollup, current)
+
+
 def rule_effect(spark: SparkSession, tables: str) -> DataFrame:
     """Campaigns' figures in the week before and after each logged rule action."""
     w = Warehouse(spark, tables)

@@ -46,9 +46,12 @@ def report_rows(report_with_kpis: DataFrame) -> DataFrame:
 
 
 def export_report(report_with_kpis: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Writes the report to ``path`` as CSV with a header, or as JSON lines."""
+    """Writes the report to ``path`` as CSV with a header, or as JSON lines.
+
+    A CSV is one file, for which only the finished rows, one per app, come together.
+    """
     rows = report_rows(report_with_kpis)
-    writer = rows.coalesce(1).write.mode("overwrite") if fmt == "csv" else rows.write.mode("overwrite")
+    writer = (rows.repartition(1) if fmt == "csv" else rows).write.mode("overwrite")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     elif fmt == "json":

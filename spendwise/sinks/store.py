@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,11 +116,12 @@ class Store:
             return self.read(name).select(*like.columns)
         return self.spark.createDataFrame([], like.schema)
 
-    def write(self, df: DataFrame, name: str, *, partition_by: str | None = None, append: bool = False) -> DataFrame:
+    def write(self, df: DataFrame, name: str, *, partition_by: str | None = None, append: bool = False, parts: Sequence = ()) -> DataFrame:
         """Writes ``df`` as the new version of a table and returns the stored table.
 
         With ``partition_by`` only the partitions present in ``df`` are
-        replaced; with ``append`` nothing is.
+        replaced, and those of ``parts``, which end up empty if ``df`` has no
+        rows for them; with ``append`` nothing is.
         """
         before = self._current(name) or {"folders": []}
         version = f"version={uuid.uuid4().hex}"
@@ -129,6 +131,9 @@ class Store:
             df.hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by).parquet(target)
             fs, p = self._files(target)
             new = [f"{version}/{x.getPath().getName()}" for x in fs.listStatus(p) if x.isDirectory()]
+            for emptied in {f"{version}/{partition_by}={value}" for value in parts} - set(new):
+                fs.mkdirs(self._files(f"{self.path(name)}/{emptied}")[1])
+                new.append(emptied)
         else:
             df.write.parquet(target)
             new = [version]
