@@ -8,9 +8,11 @@ the set's elements, sets are heavy and inverted lists are scanned instead.
 
 Lists are scanned side by side only where a pair can be: sets that are mostly
 of n-grams no other document has drop out, the rest are grouped by parts that
-similar sets must share (if so many elements differ at most, one of one more
-parts doesn't), and each group's lists fit a task. Larger groups are cut into
-blocks, each pair of which is one task. Only links that connect are kept.
+similar sets must share (if so many elements differ at most, some of more parts
+don't), and each group's lists fit a task. As similar sets share several parts,
+each set does without its most common ones, so a passage that many documents
+quote doesn't bring them together. Larger groups are cut into blocks, each pair
+of which is one task. Only links that connect are kept.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ BLOCK = 2_000_000
 SAMPLE = 4
 # Word hashes that are remembered, in bytes of their words.
 REMEMBERED = 4_000_000
+PART_KEYS = "array<struct<size_class:int,spare:int,keys:array<long>>>"
 
 
 class WordHashes(dict):
@@ -118,8 +121,12 @@ def size_classes(percent: int) -> list[int]:
     return least
 
 
-def part_keys(elements: np.ndarray, percent: int) -> list[int]:
-    """Keys of which any two similar sets share one."""
+def part_keys(elements: np.ndarray, percent: int) -> list[tuple[int, int, list[int]]]:
+    """Keys of a set's parts, of which any two similar sets share some: ``size_class, spare, keys``.
+
+    In one of their size classes they still share a key if each set leaves out
+    its ``spare`` most common ones there.
+    """
     least = size_classes(percent)
     own = int(np.searchsorted(least, len(elements), side="right")) - 1
     keys = []
@@ -129,12 +136,26 @@ def part_keys(elements: np.ndarray, percent: int) -> list[int]:
         held = np.bincount(part, minlength=n)
         sums = np.zeros(n, np.uint64)
         np.add.at(sums, part, elements)
-        use = held >= strong if (held < strong).sum() < agree else np.ones(n, bool)
+        weak = int((held < strong).sum())
+        use = held >= strong if weak < agree else np.ones(n, bool)
         place = np.arange(n, dtype=np.uint64) + np.uint64(k << 40)
-        keys += mixed(mixed(sums) + mixed(place + np.uint64(1)))[use].view(np.int64).tolist()
+        keys.append((k, max(agree - 1 - weak, 0), mixed(mixed(sums) + mixed(place + np.uint64(1)))[use].view(np.int64).tolist()))
     return keys
 
 
+def meetings(sets: DataFrame) -> DataFrame:
+    """Sets that may be similar to others, each with the first set of a shared part: ``node, first``.
+
+    Similar sets meet directly or by others. Of the parts that two of them share,
+    the rarest stays: the others are more common, and too many to be all left out.
+    """
+    keys = sets.select("node", F.explode("keys").alias("k")).select("node", "k.size_class", "k.spare", F.explode("k.keys").alias("key"))
+    shared = keys.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("holders > 1")
+    common = F.dense_rank().over(Window.partitionBy("node", "size_class").orderBy(F.desc("holders"), "key"))
+    rare = shared.withColumn("common", common).where("common > spare").select("node", "key")
+    return rare.withColumn("first", F.min("node").over(Window.partitionBy("key"))).where("node <> first").select("node", "first").distinct()
+
+
 def signed(x: int) -> int:
     return x - 2**64 if x >= 2**63 else x
 
@@ -222,11 +243,9 @@ def link(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
         return rows
 
     texts = docs.join(heavy.select("doc_id"), "doc_id", "left_semi").select("text")
-    sets = staged(map_texts(texts, make_sets, "node long, n long, elements array<long>, keys array<long>"), folder, "sets")
-    first = F.min("node").over(Window.partitionBy("key"))
-    near = sets.select("node", F.explode("keys").alias("key")).withColumn("first", first).where("node <> first")
+    sets = staged(map_texts(texts, make_sets, f"node long, n long, elements array<long>, keys {PART_KEYS}"), folder, "sets")
     # All a node's firsts belong together, so they are tied to the least of them, not each to the node.
-    tied = near.select("node", "first").distinct().withColumn("least", F.min("first").over(Window.partitionBy("node")))
+    tied = meetings(sets).withColumn("least", F.min("first").over(Window.partitionBy("node")))
     ends = F.explode(F.array("node", "first")).alias("a")
     groups = components(tied.select(ends, F.col("least").alias("b")), f"{folder}/groups")
 
