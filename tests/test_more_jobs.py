@@ -11,6 +11,7 @@ from spendwise.operators import rollups
 from spendwise.plans import ingest, operations, streams
 from spendwise.plans.warehouse import Warehouse
 from spendwise.sinks.store import Store
+from spendwise.streaming import requests
 
 
 def test_stream_ad_requests_plans_each_ad_once(spark, sf001):
@@ -19,6 +20,23 @@ def test_stream_ad_requests_plans_each_ad_once(spark, sf001):
     assert rows_of(streamed) == rows_of(operations.plan_ad_groups(spark, sf001))
 
 
+def test_backlog_is_planned_at_once_in_polls(spark, sf001):
+    w, store = Warehouse(spark, sf001), Store.fresh(spark, "ad-backlog")
+    # Made-up requests of two ads each; every fifth has an ad without a valid budget.
+    rows = [(2 * i + j, f"r{i:02}", "a", dt.datetime(2025, 5, 1) + dt.timedelta(minutes=i), json.dumps({"app": "x", "budget": "0" if i % 5 == j else "7"}))
+            for i in range(50) for j in range(2)]
+    batch = spark.createDataFrame(rows, "id long, request_id string, advertiser_id string, create_time timestamp, create_params string")
+    requests.ad_request_handler(store, w.t.ad_apps, w.today)(batch.withColumn("campaign_id", F.lit(None).cast("long")), 0)
+    writes = []
+    store.append, append = lambda df, name: (writes.append(name), append(df, name))[1], store.append
+    requests.drain_pending(store, w.t.ad_apps, w.today)
+    assert sorted(writes) == ["ad_group_plans", "skipped_ads"]
+    done = store.read("ad_group_plans").select("id", "poll").union(store.read("skipped_ads").select("id", "poll")).collect()
+    assert sorted((r.id, r.poll) for r in done) == [(i, i // 16) for i in range(100)]
+    requests.drain_pending(store, w.t.ad_apps, w.today)
+    assert len(writes) == 2
+
+
 def test_activity_brute_force(spark, sf0001):
     want = {}
     for p in helpers.table(sf0001, "api_pages"):
