@@ -7,6 +7,7 @@ import pytest
 
 import helpers
 from spendwise.operators import install_value as iv
+from spendwise.operators import snapshot_repair
 from spendwise.plans import ingest, reports
 from spendwise.plans.warehouse import Warehouse
 from spendwise.sinks.store import Store
@@ -59,6 +60,14 @@ def test_repair_empties_days_and_fills_gaps(spark):
     assert ingest.restore_package_snapshots(Store.fresh(spark, "repair-none"), right, stored.limit(0)).count() == 0
 
 
+def test_repair_uses_more_tasks_for_more_rows(spark, sf001, monkeypatch):
+    t = Warehouse(spark, sf001).t
+    monkeypatch.setattr(snapshot_repair, "ROWS", 1_000)
+    faults = snapshot_repair.package_snapshot_faults(t.spend_snapshots, t.package_snapshots)
+    rows = t.spend_snapshots.count() + t.package_snapshots.count()
+    assert faults.rdd.getNumPartitions() >= rows // 1_000 > 50
+
+
 def line(rates):
     """1 plus the sum over ages 1 to 30 of rates known at some ages only."""
     total, known = 1.0, sorted(rates)
